@@ -12,4 +12,5 @@ CLINIC_SYNTHETIC = CLINIC + SYNTHETIC_SUFFIX
 
 # Tables of the lakehouse database, as a folder catalog holds them.
 LAKE_TABLES = [CLINIC, CLINIC_SYNTHETIC, CALENDAR, CLAIMS, CLAIM_FEED, REGISTRY, REQUESTS]
-LAKE_DATABASE = "lake_main"
+# Database the source tables of a folder are attached to (external tables).
+SOURCE_DATABASE = "lake_sources"
