@@ -22,6 +22,14 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
+def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with NULL equal to NULL, keeping one copy of each key."""
+    r = right.select(*[F.col(k).alias("_r_" + k) for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r["_r_" + k]) for k in keys])
+    return left.join(r, cond, how).drop(*["_r_" + k for k in keys])
+
+
 def running_totals(df: DataFrame, by: list[str], order: list[Column], sums: list[str],
                    slices: int | None = None) -> DataFrame:
     """Add ``cum_<c>`` (inclusive running sum of ``c`` within ``by`` in ``order``) and
