@@ -193,8 +193,8 @@ def write_lines(lines: DataFrame, path: str, by: str = "table_name",
 
 def read_lines(spark: SparkSession, path: str, by: str = "table_name") -> DataFrame:
     """(by, position, line) for every line of every document under ``path``."""
-    docs = (spark.read.option("wholetext", True).schema(f"value string, `{by}` string")
-            .text(path).select(by, "value"))
+    docs = (spark.read.schema(f"value string, `{by}` string")
+            .text(path, wholetext=True).select(by, "value"))
     body = F.regexp_replace(F.col("value"), r"\n$", "")
     return docs.select(by, F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
         by, (F.col("pos") + 1).cast("int").alias("position"), "line")
