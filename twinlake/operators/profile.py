@@ -1,15 +1,16 @@
 """Column profiling: counts, distinct values, moments, quartiles, modes, extremes.
 
-The scan count of a profile does not depend on the number of columns. Every table is
-read twice, whatever its width:
-
-1. one pass unpivots each row into one entry per column and aggregates per column
-   (row and missing counts, moments, extremes, true/false counts); and
-2. one pass unpivots the present values into (column, exact value) pairs and counts
-   them. These value counts feed distinct counts, modes and exact quartiles.
+The scan count of a profile does not depend on the number of columns: one pass
+unpivots every row into (column, exact value) entries and counts them, missing values
+included. Those value counts (a map-side combined aggregate) give every field: row
+and missing counts, distinct counts, modes, moments (taken about the mean in a second
+pass over the counts), extremes, true/false counts and exact quartiles. A streaming
+profile keeps the same counts as state and reuses the same code.
 
 Quartiles are read off running totals of the value counts (see
 :mod:`twinlake.functions.ranks`), so no column is ever gathered into a single task.
+The approximate profile estimates distinct counts (HyperLogLog++) and quartiles
+(Greenwald-Khanna) in a single row-level pass instead.
 """
 
 from __future__ import annotations
@@ -108,29 +109,76 @@ def column_stats(df: DataFrame, cols) -> DataFrame:
 
 # --------------------------------------------------------------------------- pass 2
 
-def value_counts(df: DataFrame, cols) -> DataFrame:
-    """(column_name, key, num, text, cnt): one row per column and distinct present
-    value. ``key`` is the exact value (see :func:`exact_key`), ``num`` the value
-    widened to double for ordering (numeric columns), ``text`` the value of a string
-    column. Missing values (NULL, blank text) are left out before the shuffle."""
+def value_counts(df: DataFrame, cols, keep_missing: bool = False) -> DataFrame:
+    """(column_name, key, num, text, t, b, cnt): one row per column and distinct
+    present value. ``key`` is the exact value (see :func:`exact_key`), ``num`` the
+    value widened to double (numeric columns), ``text`` the value of a string column,
+    ``t`` a timestamp-kind value as timestamp_ntz and ``b`` a boolean. With
+    ``keep_missing`` every column also gets one row with a NULL key counting its
+    missing values (NULL, blank text); otherwise they are left out before the
+    shuffle."""
     entries = []
     for name, kind, dtype, _ in cols:
         c = quoted(name)
+        present = ~is_missing(c, dtype)
         entries.append(F.struct(
             F.lit(name).alias("column_name"),
-            F.when(~is_missing(c, dtype), exact_key(c, dtype)).alias("key"),
-            (c.cast("double") if kind == "numeric" else _null("double")).alias("num"),
-            (c if kind == "string" else F.lit(None).cast("string")).alias("text"),
+            present.alias("present"),
+            F.when(present, exact_key(c, dtype)).alias("key"),
+            F.when(present, c.cast("double") if kind == "numeric" else _null("double")).alias("num"),
+            F.when(present, c if kind == "string" else F.lit(None).cast("string")).alias("text"),
+            F.when(present, as_ntz(c, dtype) if kind == "timestamp" else _null("timestamp_ntz")).alias("t"),
+            F.when(present, c if kind == "boolean" else _null("boolean")).alias("b"),
         ))
-    present = F.filter(F.array(*entries), lambda e: e["key"].isNotNull())
-    long = df.select(F.inline(present))
+    arr = F.array(*entries)
+    if not keep_missing:
+        arr = F.filter(arr, lambda e: e["present"])
+    long = df.select(F.inline(arr))
+    # num, text, t and b are functions of the key; min keeps the plan deterministic
+    # and works as streaming state as well.
     return long.groupBy("column_name", "key").agg(
-        F.first("num").alias("num"), F.first("text").alias("text"),
-        F.count(F.lit(1)).alias("cnt"))
+        F.min("num").alias("num"), F.min("text").alias("text"), F.min("t").alias("t"),
+        F.min("b").alias("b"), F.count(F.lit(1)).alias("cnt"))
+
+
+def stats_from_counts(vc: DataFrame) -> DataFrame:
+    """Per column from value counts with missing rows: row_count, missing_count,
+    distinct_count, n, mean, stddev (sample), skewness, kurtosis (population,
+    excess), min/max value and time, true/false counts. Central moments are taken
+    about the mean in a second pass over the counts, which keeps them accurate."""
+    present = F.col("key").isNotNull()
+    first = vc.groupBy("column_name").agg(
+        F.sum("cnt").alias("row_count"),
+        F.sum(F.when(~present, F.col("cnt")).otherwise(0)).alias("missing_count"),
+        F.count_if(present).alias("distinct_count"),
+        F.sum(F.when(F.col("num").isNotNull(), F.col("cnt")).otherwise(0)).alias("n"),
+        F.sum(F.col("num") * F.col("cnt")).alias("_s1"),
+        F.min("num").alias("min_value"), F.max("num").alias("max_value"),
+        F.min("t").alias("min_time"), F.max("t").alias("max_time"),
+        F.sum(F.when(F.col("b"), F.col("cnt")).otherwise(0)).alias("true_count"),
+        F.sum(F.when(~F.col("b"), F.col("cnt")).otherwise(0)).alias("false_count"))
+    first = first.withColumn("mean", F.when(F.col("n") > 0, F.col("_s1") / F.col("n"))).drop("_s1")
+    d = F.col("num") - F.col("mean")
+    central = (vc.where(F.col("num").isNotNull())
+               .join(F.broadcast(first.select("column_name", "mean")), "column_name")
+               .groupBy("column_name").agg(
+                   F.sum(F.col("cnt") * d * d).alias("_c2"),
+                   F.sum(F.col("cnt") * d * d * d).alias("_c3"),
+                   F.sum(F.col("cnt") * d * d * d * d).alias("_c4")))
+    out = first.join(central, "column_name", "left")
+    n = F.col("n")
+    m2, m3, m4 = F.col("_c2") / n, F.col("_c3") / n, F.col("_c4") / n
+    flat = (m2 == 0)
+    return out.select(
+        "column_name", "row_count", "missing_count", "distinct_count", "n", "mean",
+        F.when(n >= 2, F.sqrt(F.col("_c2") / (n - 1))).alias("stddev"),
+        F.when((n > 0) & ~flat, m3 / F.pow(m2, 1.5)).alias("skewness"),
+        F.when((n > 0) & ~flat, m4 / (m2 * m2) - 3).alias("kurtosis"),
+        "min_value", "max_value", "min_time", "max_time", "true_count", "false_count")
 
 
 def distinct_from_counts(vc: DataFrame) -> DataFrame:
-    return vc.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+    return vc.groupBy("column_name").agg(F.count_if(F.col("key").isNotNull()).alias("distinct_count"))
 
 
 def modes_from_counts(vc: DataFrame) -> DataFrame:
@@ -204,22 +252,36 @@ def profile_table(df: DataFrame, table_name: str, kinds=None,
     the first pass; every other field stays exact.
     """
     cols = _select(df, kinds=kinds)
-    base = _columns_frame(df, cols)
-    stats = column_stats(df, cols)
     if approximate:
+        base = _columns_frame(df, cols)
+        stats = column_stats(df, cols)
         approx = approx_column_stats(df, cols)
         parts = [stats, approx]
         string_cols = [c for c in cols if c[1] == "string"]
         if string_cols:
             parts.append(modes_from_counts(value_counts(df, string_cols)))
     else:
-        vc = value_counts(df, cols)
-        parts = [stats, distinct_from_counts(vc), modes_from_counts(vc)]
-        if any(c[1] == "numeric" for c in cols):
-            parts.append(quartiles_from_counts(vc))
+        return profile_from_counts(value_counts(df, cols, keep_missing=True), cols, table_name,
+                                   df.sparkSession)
     out = base
     for p in parts:
         out = out.join(p, "column_name", "left")
+    return _assemble(out, table_name)
+
+
+def profile_from_counts(vc: DataFrame, cols, table_name: str, spark) -> DataFrame:
+    """The fixed-schema profile from value counts that include missing rows: one
+    scan of the table (or a stream's running counts) gives every field."""
+    base = spark.createDataFrame([(n, k, o) for n, k, _, o in cols],
+                                 "column_name string, kind string, ordinal int")
+    out = base.join(stats_from_counts(vc), "column_name", "left").join(
+        modes_from_counts(vc), "column_name", "left")
+    if any(c[1] == "numeric" for c in cols):
+        out = out.join(quartiles_from_counts(vc), "column_name", "left")
+    return _assemble(out, table_name)
+
+
+def _assemble(out: DataFrame, table_name: str) -> DataFrame:
     have = set(out.columns)
 
     def field(name, kinds_ok, default=None):
