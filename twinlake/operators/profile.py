@@ -141,13 +141,14 @@ def value_counts(df: DataFrame, cols, keep_missing: bool = False) -> DataFrame:
         F.min("b").alias("b"), F.count(F.lit(1)).alias("cnt"))
 
 
-def stats_from_counts(vc: DataFrame) -> DataFrame:
+def stats_from_counts(vc: DataFrame, keys=("column_name",)) -> DataFrame:
     """Per column from value counts with missing rows: row_count, missing_count,
     distinct_count, n, mean, stddev (sample), skewness, kurtosis (population,
     excess), min/max value and time, true/false counts. Central moments are taken
     about the mean in a second pass over the counts, which keeps them accurate."""
     present = F.col("key").isNotNull()
-    first = vc.groupBy("column_name").agg(
+    keys = list(keys)
+    first = vc.groupBy(*keys).agg(
         F.sum("cnt").alias("row_count"),
         F.sum(F.when(~present, F.col("cnt")).otherwise(0)).alias("missing_count"),
         F.count_if(present).alias("distinct_count"),
@@ -160,17 +161,17 @@ def stats_from_counts(vc: DataFrame) -> DataFrame:
     first = first.withColumn("mean", F.when(F.col("n") > 0, F.col("_s1") / F.col("n"))).drop("_s1")
     d = F.col("num") - F.col("mean")
     central = (vc.where(F.col("num").isNotNull())
-               .join(F.broadcast(first.select("column_name", "mean")), "column_name")
-               .groupBy("column_name").agg(
+               .join(F.broadcast(first.select(*keys, "mean")), keys)
+               .groupBy(*keys).agg(
                    F.sum(F.col("cnt") * d * d).alias("_c2"),
                    F.sum(F.col("cnt") * d * d * d).alias("_c3"),
                    F.sum(F.col("cnt") * d * d * d * d).alias("_c4")))
-    out = first.join(central, "column_name", "left")
+    out = first.join(central, keys, "left")
     n = F.col("n")
     m2, m3, m4 = F.col("_c2") / n, F.col("_c3") / n, F.col("_c4") / n
     flat = (m2 == 0)
     return out.select(
-        "column_name", "row_count", "missing_count", "distinct_count", "n", "mean",
+        *keys, "row_count", "missing_count", "distinct_count", "n", "mean",
         F.when(n >= 2, F.sqrt(F.col("_c2") / (n - 1))).alias("stddev"),
         F.when((n > 0) & ~flat, m3 / F.pow(m2, 1.5)).alias("skewness"),
         F.when((n > 0) & ~flat, m4 / (m2 * m2) - 3).alias("kurtosis"),
@@ -181,21 +182,22 @@ def distinct_from_counts(vc: DataFrame) -> DataFrame:
     return vc.groupBy("column_name").agg(F.count_if(F.col("key").isNotNull()).alias("distinct_count"))
 
 
-def modes_from_counts(vc: DataFrame) -> DataFrame:
+def modes_from_counts(vc: DataFrame, keys=("column_name",)) -> DataFrame:
     """Most rows wins; ties go to the smallest value in code-point order."""
     best = F.min(F.struct((-F.col("cnt")).alias("neg"), F.col("text").alias("text")))
-    return (vc.where(F.col("text").isNotNull()).groupBy("column_name").agg(best.alias("m"))
-            .select("column_name", F.col("m.text").alias("mode_value"),
+    return (vc.where(F.col("text").isNotNull()).groupBy(*keys).agg(best.alias("m"))
+            .select(*keys, F.col("m.text").alias("mode_value"),
                     (-F.col("m.neg")).alias("mode_count")))
 
 
-def quartiles_from_counts(vc: DataFrame) -> DataFrame:
+def quartiles_from_counts(vc: DataFrame, keys=("column_name",)) -> DataFrame:
     """Values at 1-based ranks ceil(n/4), ceil(n/2), ceil(3n/4) of each numeric
     column, NaN sorting above every number."""
-    nums = vc.where(F.col("num").isNotNull()).select("column_name", "num", "cnt")
-    cum = running_totals(nums, ["column_name"], [F.col("num").asc()], ["cnt"])
+    keys = list(keys)
+    nums = vc.where(F.col("num").isNotNull()).select(*keys, "num", "cnt")
+    cum = running_totals(nums, keys, [F.col("num").asc()], ["cnt"])
     n = F.col("total_cnt")
-    return at_ranks(cum, ["column_name"], "num", "cnt", {
+    return at_ranks(cum, keys, "num", "cnt", {
         "q25": ceil_share(n, 1, 4), "q50": ceil_share(n, 1, 2), "q75": ceil_share(n, 3, 4)})
 
 
@@ -281,7 +283,29 @@ def profile_from_counts(vc: DataFrame, cols, table_name: str, spark) -> DataFram
     return _assemble(out, table_name)
 
 
-def _assemble(out: DataFrame, table_name: str) -> DataFrame:
+def profile_tables(frames: dict[str, DataFrame]) -> DataFrame:
+    """Profiles of several tables from one union of their value counts, so the
+    exact-rank pass (and its checkpoint) runs once for all of them. Each table is
+    still counted on its own."""
+    spark = next(iter(frames.values())).sparkSession
+    counts, base_rows, numeric = [], [], False
+    for name, df in frames.items():
+        cols = _select(df)
+        numeric = numeric or any(c[1] == "numeric" for c in cols)
+        base_rows += [(name, n, k, o) for n, k, _, o in cols]
+        counts.append(value_counts(df, cols, keep_missing=True).withColumn("table_name", F.lit(name)))
+    vc = counts[0]
+    for c in counts[1:]:
+        vc = vc.unionByName(c)
+    keys = ["table_name", "column_name"]
+    base = spark.createDataFrame(base_rows, "table_name string, column_name string, kind string, ordinal int")
+    out = base.join(stats_from_counts(vc, keys), keys, "left").join(modes_from_counts(vc, keys), keys, "left")
+    if numeric:
+        out = out.join(quartiles_from_counts(vc, keys), keys, "left")
+    return _assemble(out, None)
+
+
+def _assemble(out: DataFrame, table_name: str | None) -> DataFrame:
     have = set(out.columns)
 
     def field(name, kinds_ok, default=None):
@@ -290,7 +314,7 @@ def _assemble(out: DataFrame, table_name: str) -> DataFrame:
 
     num = ("numeric",)
     return out.select(
-        F.lit(table_name).cast("string").alias("table_name"),
+        (F.col("table_name") if table_name is None else F.lit(table_name)).cast("string").alias("table_name"),
         F.col("kind"), F.col("ordinal").cast("int").alias("ordinal"), F.col("column_name"),
         F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
         F.coalesce(F.col("missing_count"), F.lit(0)).cast("long").alias("missing_count"),

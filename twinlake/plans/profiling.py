@@ -94,8 +94,11 @@ def table_shapes(spark: SparkSession, folder: str, tables=(CLINIC, CALENDAR, CLA
 def profile_catalog(spark: SparkSession, folder: str, approximate: bool = False) -> DataFrame:
     """Profiles of every enabled registry table, tagged by table name. Each table is
     profiled on its own."""
-    return union_all([P.profile_table(read_table(spark, folder, t), t, approximate=approximate)
-                      for t in enabled_tables(spark, folder)])
+    names = enabled_tables(spark, folder)
+    if not approximate:
+        return P.profile_tables({t: read_table(spark, folder, t) for t in names})
+    return union_all([P.profile_table(read_table(spark, folder, t), t, approximate=True)
+                      for t in names])
 
 
 def approx_profile_catalog(spark: SparkSession, folder: str) -> DataFrame:
