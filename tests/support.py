@@ -1,4 +1,4 @@
-"""Shared helpers for the tests: data folders, DuckDB reference queries and frame
+"""Shared helpers for the tests: data folders, DuckDB statements and frame
 comparison."""
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_match, duck_rows, spark_rows
 from twinlake.plans import comparison, datasets, modelling
-from twinlake.plans.sql import reference_sql
+from twinlake.plans.sql import duckdb_statement
 
 CASES = [
     ("scan_table", datasets.scan_table, None, 1e-12),
@@ -16,7 +16,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,key,tol", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, job, key, tol):
+def test_matches_duckdb_statement(spark, sf001, name, job, key, tol):
     actual = spark_rows(job(spark, sf001))
-    expected = duck_rows(sf001, reference_sql(name))
+    expected = duck_rows(sf001, duckdb_statement(name))
     assert_match(actual, expected, key=key, rel=tol, abs_=tol)

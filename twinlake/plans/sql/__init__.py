@@ -7,7 +7,7 @@ from __future__ import annotations
 from importlib.resources import files
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     return (files(__package__) / f"{name}.sql").read_text()
 
 
