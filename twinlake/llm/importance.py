@@ -24,7 +24,7 @@ from twinlake.sources.catalog import read_table, table_path
 ORDER = 3                  # bytes in an n-gram
 BUCKETS = 1 << 16
 SAME, OTHER, NONE = BUCKETS, BUCKETS + 1, BUCKETS + 2      # of word pairs; of no gram
-MARGIN = 0.01              # of all texts, so that chance in the labels costs no good text
+MARGIN = 0.005             # of all texts, so that chance in the labels costs no good text
 TARGET_ROWS = 20_000       # labelled rows that the target model is counted on at most
 
 

@@ -157,19 +157,22 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
             .union(single.join(again, "name").select("key", "at", F.lit(1).alias("n"))))
 
 
-def remove_repeats(docs: DataFrame, width: int = 35, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, text, n_words, n_removed): each row's words, joined by one space, without
-    those covered by a window of ``width`` words that also starts anywhere else, in the
-    same text or another. Windows are judged on the input. Texts that lose nothing stay
-    as they are.
+def remove_repeats(docs: DataFrame, width: int = 35, key: str = "doc_id", text: str = "text",
+                   carry: list[str] | None = None) -> DataFrame:
+    """(key, text, n_words, n_removed, *carry): each row's words, joined by one space,
+    without those covered by a window of ``width`` words that also starts anywhere else,
+    in the same text or another. Windows are judged on the input. Texts that lose nothing
+    stay as they are. ``carry`` names further columns to keep.
 
     A NULL text stays NULL and has no words. ``key`` must be unique; an empty table gives
-    an empty result; other columns don't matter. Widths under 16 words leave no room for
-    a border with its surroundings and are refused.
+    an empty result. Widths that leave no room for a border with its surroundings are
+    refused.
     """
     if width <= 2 * RIM + 1:
         raise ValueError(f"width must be over {2 * RIM + 1} words")
-    rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
+    carry = carry or []
+    rows = docs.select(docs[key].alias("key"), docs[text].alias("text"), F.struct(*[docs[c] for c in carry]).alias("rest")
+                       if carry else F.lit(None).cast("boolean").alias("rest"))
     repeats = repeated_windows(rows, width).groupBy("key").agg(F.collect_list(F.struct("at", "n")).alias("cells"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,12 +189,13 @@ def remove_repeats(docs: DataFrame, width: int = 35, key: str = "doc_id", text:
                         removed[-1] = int(gone.sum())
                         texts[row] = b" ".join([words[i] for i in np.flatnonzero(~gone)]).decode()
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("key"), pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
-                    [key, "text", "n_words", "n_removed"])
+                    [part.column("key"), pa.array(texts, pa.string()), pa.array(counts, pa.int64()),
+                     pa.array(removed, pa.int64()), part.column("rest")], ["key", "text", "n_words", "n_removed", "rest"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    return (rows.join(repeats, "key", "left").select("key", "text", "cells")
-            .mapInArrow(cut, f"`{key}` {kind}, text string, n_words long, n_removed long"))
+    joined = rows.join(repeats, "key", "left").select("key", "text", "cells", "rest")
+    kinds = {c: joined.schema[c].dataType.simpleString() for c in ("key", "rest")}
+    left = joined.mapInArrow(cut, f"key {kinds['key']}, text string, n_words long, n_removed long, rest {kinds['rest']}")
+    return left.select(F.col("key").alias(key), "text", "n_words", "n_removed", *[F.col("rest")[c].alias(c) for c in carry])
 
 
 def joined_words(text):
@@ -207,8 +211,7 @@ def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Documents with their repeated passages removed, all columns kept, n_chars anew."""
-    cut = remove_repeats(docs).select(F.col("doc_id").alias("cut_id"), F.col("text").alias("cut_text"))
-    joined = docs.join(cut, docs["doc_id"] == cut["cut_id"], "left")
-    return joined.select(*[F.col("cut_text").alias(c) if c == "text" else
-                           F.length("cut_text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else docs[c]
-                           for c in docs.columns])
+    left = remove_repeats(docs, carry=[c for c in docs.columns if c not in ("doc_id", "text", "n_chars")])
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(*docs.columns)

@@ -186,41 +186,92 @@ def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(names), np.concatenate(rows)
 
 
+def _surprise(n: np.ndarray, bad: np.ndarray, share: float) -> np.ndarray:
+    """How much better the share bad/n explains these counts than the overall share, as a log likelihood."""
+    p = np.clip(bad / np.maximum(n, 1), 1e-12, 1 - 1e-12)
+    return np.where(p > share, bad * np.log(p / share) + (n - bad) * np.log((1 - p) / (1 - share)), 0.0)
+
+
+def _telling(text: np.ndarray, feature: np.ndarray, toxic: np.ndarray, share: float, least: float) -> np.ndarray:
+    """Of features that occur in texts (pairs text, feature), those that are needed to tell
+    toxic texts: the most surprising one, then the most surprising one among texts without
+    it, and so on. Other words of a toxic text, or of its copies, are not taken for toxic."""
+    chosen, size = [], int(feature.max(initial=-1)) + 1
+    whole = _surprise(np.bincount(feature, minlength=size), np.bincount(feature, toxic[text], size), share)
+    while len(text):
+        value = _surprise(np.bincount(feature, minlength=size), np.bincount(feature, toxic[text], size), share)
+        value = np.where(value > least, value + whole, 0.0)      # alike in what is left: the one that tells more in all
+        if not value.any():
+            break
+        chosen.append(int(value.argmax()))
+        told = np.zeros(len(toxic), bool)
+        told[text[feature == chosen[-1]]] = True
+        text, feature = text[~told[text]], feature[~told[text]]
+    return np.array(chosen, np.int64)
+
+
 def learn(labelled: DataFrame, model) -> tuple[np.ndarray, np.ndarray, float]:
-    """Features that go with toxicity, each with the share of toxic texts among those that
-    have it, and the overall share. ``labelled`` has columns text and toxic (0 or 1).
+    """Features that tell toxic texts, each with the share of toxic texts among those that
+    have it, and the overall share. ``labelled`` has columns text and toxic (0 or 1) and a
+    bounded number of rows.
+
+    Spark counts all features; those whose share of toxic texts is higher than chance
+    explains, given how many features were looked at, are candidates. Of these the needed
+    ones are picked on the driver from the texts that hold them."""
+    def distinct(part: pa.RecordBatch, restore) -> tuple[np.ndarray, np.ndarray]:
+        name, row = features(restore(part.column("text")))
+        order = np.lexsort((row, name))
+        name, row = name[order], row[order]
+        once = np.append(True, (name[1:] != name[:-1]) | (row[1:] != row[:-1]))[:len(name)]
+        return name[once], row[once]
 
-    A feature is kept if its share is higher than chance explains, given how many features
-    were looked at."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restore = restorer(model.value)
         for batch in batches:
             for part in slices(batch, "text", 4 << 20):
                 toxic = part.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
-                name, row = features(restore(part.column("text")))
-                order = np.lexsort((row, name))
-                name, row = name[order], row[order]
-                once = np.append(True, (name[1:] != name[:-1]) | (row[1:] != row[:-1]))[:len(name)]
-                name, row = name[once], row[once]
+                name, row = distinct(part, restore)
                 first = np.flatnonzero(np.append(True, name[1:] != name[:-1])[:len(name)])
                 bad = np.add.reduceat(toxic[row], first) if len(first) else first
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(name[first].view(np.int64)), pa.array(np.diff(first, append=len(name))), pa.array(bad)],
                     ["name", "n", "bad"])
 
+    labelled = labelled.select("text", "toxic")
     total = labelled.agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("bad")).first()
     share = ((total["bad"] or 0) + 0.1) / (total["n"] + 1)
-    counted = (labelled.select("text", "toxic").mapInArrow(count, "name long, n long, bad long")
+    counted = (labelled.mapInArrow(count, "name long, n long, bad long")
                .groupBy("name").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")))
-    p = F.col("bad") / F.col("n")
-    surprise = F.col("bad") * F.log(p / share) + F.when(p < 1, (F.col("n") - F.col("bad")) * F.log((1 - p) / (1 - share))).otherwise(0)
-    # One in e^3 of all looked-at features would pass by chance; a text of 300 words has some 1,000.
+    # A text of 300 words has some 1,000 features; chance passes about one in e^3 of all.
     least = math.log(max(total["n"], 1) * 1000) + 3
-    kept = counted.where((F.col("bad") > 2) & (p > share)).where(surprise > least).toArrow()
-    names = kept.column("name").to_numpy().view(np.uint64)
-    n, bad = kept.column("n").to_numpy(), kept.column("bad").to_numpy()
-    order = np.argsort(names)
-    return names[order], ((bad + PRIOR_ROWS * share) / (n + PRIOR_ROWS))[order], share
+    found = counted.where((F.col("bad") > 2) & (F.col("bad") > 2 * share * F.col("n"))).toArrow()
+    names, n, bad = (found.column(c).to_numpy() for c in ("name", "n", "bad"))
+    kept = np.flatnonzero(_surprise(n, bad, share) > least)
+    kept = kept[np.argsort(names[kept].view(np.uint64))]
+    names, n, bad = names[kept].view(np.uint64), n[kept], bad[kept]
+    if not len(names):
+        return names, n.astype(float), share
+    candidates = labelled.sparkSession.sparkContext.broadcast(names)
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        restore, names = restorer(model.value), candidates.value
+        for batch in batches:
+            for part in slices(batch, "text"):
+                name, row = distinct(part, restore)
+                at = np.minimum(np.searchsorted(names, name), len(names) - 1)
+                some = names[at] == name
+                at, row = at[some].astype(np.int32), row[some]
+                order = np.argsort(row, kind="stable")
+                ends = np.searchsorted(row[order], np.arange(part.num_rows + 1))
+                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(at[order]))
+                yield pa.RecordBatch.from_arrays([part.column("toxic"), lists], ["toxic", "held"])
+
+    rows = labelled.mapInArrow(hold, "toxic int, held array<int>").where(F.size("held") > 0).toArrow().combine_chunks()
+    held = rows.column("held").combine_chunks()
+    needed = _telling(np.repeat(np.arange(len(held)), held.value_lengths().to_numpy()), held.flatten().to_numpy(),
+                      rows.column("toxic").to_numpy().astype(float), share, least)
+    needed.sort()
+    return names[needed], ((bad + PRIOR_ROWS * share) / (n + PRIOR_ROWS))[needed], share
 
 
 def toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
