@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,7 +140,7 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
             for part in slices(batch, "text"):
                 words = split_words(part.column("text"))
                 names = mix(word_hashes(words) + np.uint64(2))
-                cell = part.column("cells")
+                cell = pc.fill_null(part.column("cells"), [])
                 of = np.repeat(np.arange(len(cell)), np.diff(cell.offsets.to_numpy()))
                 at, n = (f.to_numpy() for f in cell.flatten().flatten())
                 row = np.repeat(of, n)
@@ -149,9 +150,10 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
                     [part.column("key").take(pa.array(row)), pa.array(ranges_hash(names, begin, begin + width).view(np.int64)),
                      pa.array(place.astype(np.int32))], ["key", "name", "at"])
 
-    single = (docs.select("key", "text").join(open_cells, "key").select("key", "text", "cells")
+    # All texts meet the cells here as they do when words are removed, in the same shuffle:
+    # Spark writes it once for both.
+    single = (docs.join(open_cells, "key", "left").select("key", "text", "cells", "rest")
               .mapInArrow(windows, f"key {kind}, name long, at int"))
-    single = materialize(single)
     again = single.groupBy("name").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("name")
     return (marked.where("equal").select("key", "at", "n")
             .union(single.join(again, "name").select("key", "at", F.lit(1).alias("n"))))
