@@ -243,7 +243,7 @@ def cdf_distance(real: DataFrame, synth: DataFrame) -> DataFrame:
     vc = _both_numeric(real, synth, nums).groupBy("column_name", "x").agg(
         F.count_if(F.col("side") == REAL).alias("rc"), F.count_if(F.col("side") == SYNTH).alias("sc"))
     cum = running_totals(vc, ["column_name"], [F.col("x").asc()], ["rc", "sc"])
-    gap = F.abs(F.col("cum_rc") / F.col("total_rc") - F.col("cum_sc") / F.col("total_sc"))
+    gap = F.abs(F.try_divide("cum_rc", "total_rc") - F.try_divide("cum_sc", "total_sc"))
     ks = cum.groupBy("column_name").agg(
         F.first("total_rc").alias("real_n"), F.first("total_sc").alias("synthetic_n"),
         F.max(gap).alias("ks"))
@@ -320,20 +320,22 @@ def associations(df: DataFrame) -> DataFrame:
     if num_entries:
         groups = (df.select(F.inline(F.filter(F.array(*num_entries), lambda p: p.isNotNull())))
                   .groupBy("a", "b", "va").agg(F.count(F.lit(1)).alias("ng"), F.avg("x").alias("mg"),
-                                               F.var_pop("x").alias("vg")))
+                                               F.var_pop("x").alias("vg"), F.min("x").alias("low"),
+                                               F.max("x").alias("high")))
         w = Window.partitionBy("a", "b")
         tot = F.sum("ng").over(w)
         mean = F.sum(F.col("ng") * F.col("mg")).over(w) / tot
-        g = groups.select("a", "b", "ng", "mg", "vg", tot.alias("tot"), mean.alias("mean"))
+        g = groups.select("a", "b", "ng", "mg", "vg", "low", "high", tot.alias("tot"), mean.alias("mean"))
         eta = g.groupBy("a", "b").agg(
             F.first("tot").alias("tot"),
             F.sum(F.col("ng") * (F.col("mg") - F.col("mean")) ** 2).alias("between"),
-            F.sum(F.col("ng") * F.col("vg")).alias("within"))
+            F.sum(F.col("ng") * F.col("vg")).alias("within"),
+            (F.max("high") > F.min("low")).alias("varies"))
         total = F.col("between") + F.col("within")
         parts.append(eta.select(
             F.col("a").alias("column_a"), F.col("b").alias("column_b"),
             F.lit("correlation_ratio").alias("measure"), F.col("tot").alias("pair_rows"),
-            F.when(total > 0, F.sqrt(F.least(F.lit(1.0), F.col("between") / total))).alias("value")))
+            F.when(F.col("varies"), F.sqrt(F.least(F.lit(1.0), F.col("between") / total))).alias("value")))
     grid = ([(a, b, "theils_u") for a in cat for b in cat if a != b]
             + [(a, b, "correlation_ratio") for a in cat for b in cont])
     base = spark.createDataFrame(grid, "column_a string, column_b string, measure string")
@@ -346,7 +348,7 @@ def associations(df: DataFrame) -> DataFrame:
     return base.join(found, ["column_a", "column_b", "measure"], "left").select(
         "column_a", "column_b", "measure",
         F.coalesce("pair_rows", F.lit(0)).cast("long").alias("pair_rows"),
-        F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("value"))).alias("value"))
+        F.when(F.col("value").isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("value")))).alias("value"))
 
 
 # --------------------------------------------------------------------------- C10
@@ -374,7 +376,9 @@ def marginal_similarity(real: DataFrame, synth: DataFrame) -> DataFrame:
     nums = _numeric(real)
 
     def stats(df):
-        entries = [F.struct(F.lit(c).alias("column_name"), quoted(c).cast("double").alias("x"))
+        # NaN says as little as NULL and would make the whole column's figures NaN.
+        entries = [F.struct(F.lit(c).alias("column_name"),
+                            F.nanvl(quoted(c).cast("double"), F.lit(None).cast("double")).alias("x"))
                    for c in nums]
         return df.select(F.inline(F.array(*entries))).groupBy("column_name").agg(
             F.avg("x").alias("mean"), F.stddev_samp("x").alias("stddev"))

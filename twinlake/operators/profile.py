@@ -126,7 +126,7 @@ def value_counts(df: DataFrame, cols, keep_missing: bool = False) -> DataFrame:
             present.alias("present"),
             F.when(present, exact_key(c, dtype)).alias("key"),
             F.when(present, c.cast("double") if kind == "numeric" else _null("double")).alias("num"),
-            F.when(present, c if kind == "string" else F.lit(None).cast("string")).alias("text"),
+            F.lit(kind == "string").alias("is_text"),
             F.when(present, as_ntz(c, dtype) if kind == "timestamp" else _null("timestamp_ntz")).alias("t"),
             F.when(present, c if kind == "boolean" else _null("boolean")).alias("b"),
         ))
@@ -134,11 +134,14 @@ def value_counts(df: DataFrame, cols, keep_missing: bool = False) -> DataFrame:
     if not keep_missing:
         arr = F.filter(arr, lambda e: e["present"])
     long = df.select(F.inline(arr))
-    # num, text, t and b are functions of the key; min keeps the plan deterministic
-    # and works as streaming state as well.
-    return long.groupBy("column_name", "key").agg(
-        F.min("num").alias("num"), F.min("text").alias("text"), F.min("t").alias("t"),
+    # num, t and b are functions of the key; min keeps the plan deterministic and works as
+    # streaming state as well. A text is taken from its key: a minimum of texts would make
+    # Spark sort every cell instead of hashing it.
+    counted = long.groupBy("column_name", "key").agg(
+        F.min("num").alias("num"), F.max("is_text").alias("is_text"), F.min("t").alias("t"),
         F.min("b").alias("b"), F.count(F.lit(1)).alias("cnt"))
+    return counted.select("column_name", "key", "num", F.when(F.col("is_text"), F.col("key")["s"]).alias("text"),
+                          "t", "b", "cnt")
 
 
 def stats_from_counts(vc: DataFrame, keys=("column_name",)) -> DataFrame:

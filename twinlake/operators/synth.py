@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from twinlake.functions.kinds import (as_double, as_text, exact_key, kind_of, profiled_columns,
+from twinlake.functions.kinds import (as_double, as_text, exact_key, is_fractional, kind_of, profiled_columns,
                                       quoted)
 from twinlake.functions.ranks import int_div, join_on, running_totals
 from twinlake.functions.stats import normal_cdf, normal_quantile, std_normal, uniform
@@ -58,12 +58,13 @@ def category_counts(df: DataFrame, cols, by: str | None = None) -> DataFrame:
             F.when(~null, exact_key(c, dtype)).alias("key"),
             F.when(~null, as_double(c, dtype) if kind != "string" else F.lit(None).cast("double"))
             .alias("num"),
-            F.when(~null, as_text(c, dtype)).alias("text"),
+            # Adding 0.0 turns -0.0 into 0.0, as in the key.
+            F.when(~null, as_text((c + F.lit(0.0)).cast(dtype) if is_fractional(dtype) else c, dtype)).alias("text"),
         ))
     long = df.select(stratum.alias("stratum"), F.inline(F.array(*entries)))
-    return long.groupBy("stratum", "column_name", "is_null", "key").agg(
-        F.first("num").alias("num"), F.first("text").alias("text"),
-        F.count(F.lit(1)).alias("cnt"))
+    # The text follows from the key; grouping by it as well lets Spark hash instead of sort.
+    return long.groupBy("stratum", "column_name", "is_null", "key", "text").agg(
+        F.first("num").alias("num"), F.count(F.lit(1)).alias("cnt"))
 
 
 def discrete_columns(df: DataFrame, cols=None) -> DataFrame:

@@ -38,7 +38,6 @@ def scan_datasets(spark: SparkSession, folder: str, suffix: str = SYNTHETIC_SUFF
     """Stored datasets whose name ends in ``suffix`` (case-sensitive, longer than the
     suffix), each with the real table it copies, its row and column counts."""
     names = set(r["table_name"] for r in C.folder_tables(spark, folder).collect())
-    names &= set(LAKE_TABLES)
     found = sorted(n for n in names if n.endswith(suffix) and len(n) > len(suffix))
     if not found:
         return spark.createDataFrame([], "dataset_name string, base_name string, "
@@ -100,8 +99,9 @@ def ingest_sources(spark: SparkSession, folder: str, warehouse: str | None = Non
     """Copy every enabled registry dataset from its source (the table of that name in
     ``folder``) into ``<target_database>.<dataset_name>``, replacing the target whole.
 
-    Rows are copied as they are. A rerun, or a restart after a stop, overwrites the
-    target again, so it always ends equal to its source.
+    Rows are copied as they are, into a new folder, and only then does the table point
+    there: readers see the old copy or the new one, also after a stop or from a session
+    that found the table registered elsewhere.
     """
     registry = C.read_table(spark, folder, REGISTRY).where(F.col("enabled")).select(
         "dataset_name", "target_database").collect()
@@ -115,14 +115,10 @@ def ingest_sources(spark: SparkSession, folder: str, warehouse: str | None = Non
             results.append((name, target, 0, 0, 0, "missing_source"))
             continue
         source = C.read_table(spark, folder, name)
-        location = f"{root}/{db}.db/{name}"
-        # Overwrite the files, then (re)register the external table over them: a
-        # rerun in this or a later session replaces the copy whole.
-        source.write.mode("overwrite").parquet(location)
+        location = f"{root}/{db}.db/{name}/{uuid.uuid4().hex}"
+        source.write.parquet(location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{db}`.`{name}` USING parquet "
-                  f"LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE `{db}`.`{name}`")
+        C.point_table(spark, db, name, location)
         read = source.count()
         written = spark.table(f"`{db}`.`{name}`").count()
         results.append((name, target, read, written, read - written, "loaded"))

@@ -47,18 +47,33 @@ def folder_tables(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")))
 
 
+def point_table(spark: SparkSession, database: str, name: str, location: str) -> None:
+    """Make an external Parquet table of the catalog read from ``location``; files that it
+    read before stay where they are. A managed table, whose files the catalog would delete,
+    is left alone and raises an error."""
+    table = f"`{database}`.`{name}`"
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is not an external table")
+        if spark.table(table).schema == spark.read.parquet(location).schema:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+            spark.sql(f"REFRESH TABLE {table}")
+            return
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
+
+
 def attach(spark: SparkSession, folder: str, database: str,
            tables: list[str] | None = None) -> list[str]:
     """Register the tables of a folder (all, or those of ``tables`` that exist) as
-    external tables of ``database``. Returns the table names. Re-attaching is
-    harmless."""
+    external tables of ``database``. Returns the table names. Tables that the database
+    has from another folder under the same names are pointed to this one."""
     names = sorted(r["table_name"] for r in folder_tables(spark, folder).collect())
     if tables is not None:
         names = [n for n in names if n in set(tables)]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name in names:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet "
-                  f"LOCATION '{table_path(folder, name)}'")
+        point_table(spark, database, name, table_path(folder, name))
     return names
 
 

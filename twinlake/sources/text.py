@@ -185,10 +185,11 @@ def write_lines(lines: DataFrame, path: str, by: str = "table_name",
                 order: str = "line_no", text: str = "line") -> None:
     """Write each ``by`` group's lines, in ``order``, as one text document under
     ``path/<by>=<value>/``. A report is bounded by its table's column count, so one
-    task per document is enough."""
+    task per document is enough. Documents of the same name are replaced; others under
+    ``path`` stay."""
     (lines.select(by, order, text).repartition(by).sortWithinPartitions(by, order)
      .select(by, F.coalesce(F.col(text), F.lit("")).alias("value"))
-     .write.mode("overwrite").partitionBy(by).text(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).text(path))
 
 
 def read_lines(spark: SparkSession, path: str, by: str = "table_name") -> DataFrame:

@@ -27,10 +27,10 @@ def latest_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run(spark: SparkSession, source: str, glob: str | None, schema, table_name: str,
-        out: str, checkpoint: str) -> DataFrame:
+        out: str, checkpoint: str, files_per_batch: int = 256) -> DataFrame:
     """Profile ``source`` as a stream until no input is left; returns the published
     profile. Rerunning with the same ``checkpoint`` resumes where it stopped."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     rows = reader.parquet(source)
