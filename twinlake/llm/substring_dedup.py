@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinlake.functions.runtime import materialize
+from twinlake.llm.frequent import look_up
 from twinlake.llm.words import mix, ranges_hash, slices, split_words, word_hashes
 from twinlake.sources.catalog import read_table
 
@@ -130,8 +131,9 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
 
     found = docs.select("key", "text").mapInArrow(scan, f"key {kind}, name long, whole long, at int, n int")
     shared = (found.groupBy("name").agg(F.count(F.lit(1)).alias("c"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-              .where("c > 1").select("name", (F.col("low") == F.col("high")).alias("equal")))
-    marked = materialize(found.join(shared, "name").select("key", "at", "n", "equal"))
+              .where("c > 1").select("name", "c", (F.col("low") == F.col("high")).alias("equal")))
+    marked = materialize(look_up(found.select("key", "name", "at", "n"), shared, "name", "c", F.xxhash64("key", "at"))
+                         .select("key", "at", "n", "equal"))
     open_cells = (marked.where("not equal").groupBy("key")
                   .agg(F.collect_list(F.struct("at", "n")).alias("cells")))
 
@@ -154,9 +156,9 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     # Spark writes it once for both.
     single = (docs.join(open_cells, "key", "left").select("key", "text", "cells", "rest")
               .mapInArrow(windows, f"key {kind}, name long, at int"))
-    again = single.groupBy("name").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("name")
+    again = single.groupBy("name").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("name", "c", F.lit(1).alias("n"))
     return (marked.where("equal").select("key", "at", "n")
-            .union(single.join(again, "name").select("key", "at", F.lit(1).alias("n"))))
+            .union(look_up(single, again, "name", "c", F.xxhash64("key", "at")).select("key", "at", "n")))
 
 
 def remove_repeats(docs: DataFrame, width: int = 35, key: str = "doc_id", text: str = "text",
