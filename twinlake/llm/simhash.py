@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from twinlake.functions.runtime import materialize
 from twinlake.llm.components import connected, local_roots
+from twinlake.llm.frequent import look_up
 from twinlake.llm.words import slices, text_buffer
 from twinlake.sources.catalog import read_table
 
@@ -174,14 +175,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, key: str
     An empty table gives an empty result; other columns don't matter.
     """
     found = materialize(fingerprints(docs, shingle, key, text))
-    classes = materialize(found.groupBy("print").agg(F.min("key").alias("least")))
+    classes = materialize(found.groupBy("print").agg(F.min("key").alias("least"), F.count(F.lit(1)).alias("n")))
     roots = connected(linked_prints(classes, radius))
     linked = classes.join(roots, classes["print"] == roots["node"])
     smallest = linked.groupBy("root").agg(F.min("least").alias("component"))
     joined = linked.select("print", "root").join(smallest, "root").select(F.col("print").alias("node"), "component")
-    named = (classes.join(joined, classes["print"] == joined["node"], "left")
-             .select(F.col("print").alias("node"), F.coalesce("component", "least").alias("component")))
-    return (found.join(named, found["print"] == named["node"])
+    named = materialize(classes.join(joined, classes["print"] == joined["node"], "left")
+                        .select("print", "n", F.coalesce("component", "least").alias("component")))
+    return (look_up(found, named, "print", "n", F.xxhash64("key"))
             .select(F.col("key").alias(key), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                     F.col("component").alias("component_id")))
 
