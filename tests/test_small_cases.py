@@ -29,6 +29,23 @@ def test_numeric_profile(spark):
     assert (r["q25"], r["q50"], r["q75"]) == (2.0, 4.0, 9.0)
 
 
+def test_profile_changes(spark):
+    day = dt.datetime(2024, 1, 2)
+    schema = "x int, s string, t timestamp_ntz, b boolean"
+    old = spark.createDataFrame([(1, "a", day, True), (3, "a", None, None)], schema)
+    new = spark.createDataFrame([(5, "b", day + dt.timedelta(seconds=1.5), False)], schema)
+    rows = {(r.column_name, r.statistic): tuple(r)[3:]
+            for r in P.profile_changes(P.profile_tables({"old": old, "new": new}), "old", "new").collect()}
+    assert len(rows) == 12 + 5 + 5 + 5
+    assert rows["x", "mean"] == (2.0, 5.0, 3.0, None, None)
+    assert rows["x", "stddev"][1:3] == (None, None)
+    assert rows["s", "mode_value"] == (None, None, None, "a", "b")
+    assert rows["t", "max_time"] == (1704153600.0, 1704153601.5, 1.5, None, None)
+    assert rows["b", "true_count"] == (1.0, 0.0, -1.0, None, None)
+    gone = P.profile_changes(P.profile_tables({"old": old, "new": new.limit(0)}), "old", "new")
+    assert gone.where("statistic = 'row_count' and new_value = 0").count() == 4
+
+
 def test_even_count_and_constant(spark):
     q = _row(P.quartiles(spark.createDataFrame([(1,), (2,), (3,), (4,)], "x int")), column_name="x")
     assert (q["q25"], q["q50"], q["q75"]) == (1.0, 2.0, 3.0)

@@ -337,6 +337,39 @@ def _assemble(out: DataFrame, table_name: str | None) -> DataFrame:
     )
 
 
+def profile_changes(profiles: DataFrame, old: str, new: str) -> DataFrame:
+    """(column_name, kind, statistic, old_value, new_value, change, old_text, new_text): each
+    field of the profile whose table_name is ``old`` against that of ``new``, for the fields
+    that apply to the column's kind. Times are seconds since 1970; the mode is text."""
+    applies = {
+        "numeric": ("mean", "stddev", "skewness", "kurtosis", "q25", "q50", "q75", "min_value", "max_value"),
+        "timestamp": ("min_time", "max_time"), "string": ("mode_value", "mode_count"),
+        "boolean": ("true_count", "false_count")}
+
+    def entry(name):
+        number, text = F.col(name), F.lit(None)
+        if name == "mode_value":
+            number, text = text, number
+        elif name in applies["timestamp"]:
+            number = as_double(number, T.TimestampNTZType()) / 1e6
+        return F.struct(F.lit(name).alias("statistic"), number.cast("double").alias("value"),
+                        text.cast("string").alias("text"))
+
+    entries = [entry(c) for c in ("row_count", "missing_count", "distinct_count")]
+    entries += [F.when(F.col("kind") == kind, entry(c)) for kind, names in applies.items() for c in names]
+    fields = profiles.select("table_name", "column_name", "kind",
+                             F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
+
+    def of(side, column):
+        return F.max(F.when(F.col("table_name") == side, F.col(column)))
+
+    return (fields.groupBy("column_name", "kind", "statistic")
+            .agg(of(old, "value").alias("old_value"), of(new, "value").alias("new_value"),
+                 of(old, "text").alias("old_text"), of(new, "text").alias("new_text"))
+            .select("column_name", "kind", "statistic", "old_value", "new_value",
+                    (F.col("new_value") - F.col("old_value")).alias("change"), "old_text", "new_text"))
+
+
 def profile_kind(df: DataFrame, kind: str, table_name: str = "") -> DataFrame:
     """Profile restricted to one kind of column."""
     return profile_table(df, table_name, kinds=(kind,))

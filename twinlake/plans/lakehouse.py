@@ -2,6 +2,7 @@
 jobs."""
 
 CLINIC = "patients"                 # clinic extract: lab panel, labels y and risk_band
+CLINIC_SNAPSHOTS = "patient_snapshots"     # the extract as it stood on several dates
 CALENDAR = "holidays"
 CLAIMS = "claims"
 CLAIM_FEED = "claim_feed"

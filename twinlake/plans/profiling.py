@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from twinlake.functions.kinds import is_missing, kind_of, quoted
 from twinlake.operators import profile as P
-from twinlake.plans.lakehouse import CALENDAR, CLAIMS, CLINIC, REGISTRY
+from twinlake.plans.lakehouse import CALENDAR, CLAIMS, CLINIC, CLINIC_SNAPSHOTS, REGISTRY
 from twinlake.sources.catalog import folder_tables, read_table
 
 PROFILED_TABLES = [CLINIC, CALENDAR, CLAIMS]
@@ -87,6 +87,16 @@ def profile_table(spark: SparkSession, folder: str, table: str = CLINIC) -> Data
     return P.profile_table(read_table(spark, folder, table), table)
 
 
+def profile_drift(spark: SparkSession, folder: str, table: str = CLINIC_SNAPSHOTS, date_column: str = "snapshot_on",
+                  from_date: str = "2023-12-31", to_date: str = "2024-12-31") -> DataFrame:
+    """How a table's profile changed between two of the dates on which it was stored whole.
+    A date without rows has a profile of zero counts."""
+    df = read_table(spark, folder, table)
+    stored = {side: df.where(quoted(date_column) == F.lit(day).cast("date")).drop(date_column)
+              for side, day in (("old", from_date), ("new", to_date))}
+    return P.profile_changes(P.profile_tables(stored), "old", "new")
+
+
 def table_shapes(spark: SparkSession, folder: str, tables=(CLINIC, CALENDAR, CLAIMS)) -> DataFrame:
     return union_all([P.table_shape(read_table(spark, folder, t), t) for t in tables])
 
