@@ -251,6 +251,16 @@ def test_junk_isnt_selected(spark):
     assert {i for i in range(400) if i % 4} <= chosen and len(chosen) <= 310
 
 
+@pytest.mark.parametrize("labelled", [lambda i: i % 4 == 0 or i < 60, lambda i: i % 4 or i < 60])
+def test_labels_of_another_share_cost_no_good_text(spark, labelled):
+    draw = random.Random(4)
+    good = lambda: " ".join(draw.choice(["stone", "river", "light", "green", "house"]) for _ in range(40))
+    rows = [(i, good() if i % 4 else good().upper().replace(" ", "!! ")) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(400) if labelled(i)], "doc_id long, quality int")
+    chosen = importance.select_quality(spark.createDataFrame(rows, "doc_id long, text string"), labels).where("selected").collect()
+    assert {r.doc_id for r in chosen} == {i for i in range(400) if i % 4}
+
+
 def test_kth_greatest(spark):
     values = [random.Random(9).randint(-(2**62), 2**62) for _ in range(500)] + [5] * 20 + [-1, 0]
     rows = spark.createDataFrame([(v,) for v in values], "v long").cache()

@@ -2,14 +2,13 @@
 
 Two generative models of hashed n-grams are counted: one of the target, texts
 labelled as good, and one of all raw texts. A text's log importance is the log ratio of
-the two models over its n-grams. Texts are then sampled without replacement in
-proportion to their importance: Gumbel noise is added to each log importance and the k
-greatest stay.
+the two models over its n-grams. Labelled texts show from which log importance on texts
+are good, and k texts reach it. So many are then sampled without replacement in proportion
+to their importance: Gumbel noise is added to each log importance and the k greatest stay.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +23,11 @@ from twinlake.sources.catalog import read_table, table_path
 ORDER = 3                  # bytes in an n-gram
 BUCKETS = 1 << 16
 SAME, OTHER, NONE = BUCKETS, BUCKETS + 1, BUCKETS + 2      # of word pairs; of no gram
-MARGIN = 0.005             # of all texts, so that chance in the labels costs no good text
-TARGET_ROWS = 20_000       # labelled rows that the target model is counted on at most
+PRIOR_COUNT = 16           # grams as frequent as in the raw model that the target's count of each is smoothed with
+TARGET_ROWS = 20_000       # labelled rows that the target model, and the cut-off, are learned from at most
+# Texts are compared by the log weight of so many grams, because a slight difference of
+# language adds up over a long text. SHORT neutral grams are added, which steady short texts.
+PER_GRAMS, SHORT = 1000, 300
 
 
 def gram_buckets(column: pa.Array, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
@@ -82,10 +84,9 @@ def importance(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: st
     in column ``text``. A NULL or very short text has no n-grams and log weight 0."""
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     wanted, raw = model_counts(target), model_counts(rows) + 1
-    # The target's counts are smoothed with the raw model, so that grams it lacks for want
-    # of rows stay neutral.
-    share = raw / raw.sum()
-    ratio = np.log((wanted + share * BUCKETS) / (wanted.sum() + BUCKETS)) - np.log(share)
+    # Counts are compared with those that the raw model expects, and smoothed, so that rare
+    # grams that the target lacks for want of rows stay neutral.
+    ratio = np.log((wanted + PRIOR_COUNT) / (raw / raw.sum() * wanted.sum() + PRIOR_COUNT))
     shipped = docs.sparkSession.sparkContext.broadcast(np.append(ratio, 0.0))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,18 +128,33 @@ def uniform(key: Column, seed: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) + 0.5) / F.lit(float(2**53))
 
 
-def resample(weighted: DataFrame, share: float, seed: int = 7, key: str = "doc_id") -> DataFrame:
-    """``weighted`` (of :func:`importance`) with ``score``, the log weight plus Gumbel
-    noise, and ``selected`` for the greatest scores: ``share`` of all rows, rounded up.
-    Ties at the last place all stay."""
+def cut_off(weight: np.ndarray, good: np.ndarray) -> float:
+    """The weight above which texts are good, with the fewest labelled texts on the wrong
+    side: halfway between the two labelled texts next to it."""
+    order = np.argsort(weight, kind="stable")
+    weight, good = weight[order], good[order]
+    wrong = np.append(0, np.cumsum(good)) + np.append(np.cumsum(~good[::-1])[::-1], 0)
+    wrong[1:-1][weight[1:] == weight[:-1]] = len(weight) + 1      # no cut parts equal weights
+    at = wrong.argmin()
+    return -np.inf if at == 0 else float(weight[at - 1:at + 1].mean())
+
+
+def resample(weighted: DataFrame, labels: DataFrame, seed: int = 7, key: str = "doc_id") -> DataFrame:
+    """``weighted`` (of :func:`importance`) with ``score``, the log weight of PER_GRAMS
+    grams plus Gumbel noise, and ``selected`` for the greatest scores: as many as there are
+    rows above the cut-off that ``labels`` (key, quality) show. Ties at the last place all
+    stay, and without labels all rows."""
     noise = -F.log(-F.log(uniform(F.col(key), seed)))
+    weight = F.col("log_weight") * PER_GRAMS / (F.col("n_bytes") + SHORT)
     # Scores in thousandths, which the noise makes small, so that they are counted as whole numbers.
-    scored = materialize(weighted.withColumn("score", F.round(F.col("log_weight") + noise, 3)))
+    scored = materialize(weighted.withColumn("weight", weight).withColumn("score", F.round(F.col("weight") + noise, 3)))
+    known = bounded_labels(labels.where("quality is not null").select(F.col(key).alias("labelled"), "quality"), TARGET_ROWS, "labelled")
+    shown = scored.join(known, scored[key] == known["labelled"]).select("weight", (F.col("quality") == 1).alias("good")).toArrow()
+    least = cut_off(shown.column("weight").to_numpy(), shown.column("good").to_numpy().astype(bool))
     ranked = scored.withColumn("rank_key", F.round(F.col("score") * 1000).cast("long"))
-    keep = math.ceil(share * scored.count())
-    least = kth_greatest(ranked, "rank_key", keep)
-    chosen = F.lit(False) if least is None else F.col("rank_key") >= least
-    return ranked.withColumn("selected", chosen).drop("rank_key")
+    last = kth_greatest(ranked, "rank_key", scored.where(F.col("weight") > least).count())
+    chosen = F.lit(False) if last is None else F.col("rank_key") >= last
+    return ranked.withColumn("selected", chosen).drop("rank_key", "weight")
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int = TARGET_ROWS) -> DataFrame:
@@ -149,9 +165,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int = TARGET_ROWS)
 
 def select_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, log_weight, n_bytes, score, selected) for every document. As many are
-    selected as the labels say are good, and MARGIN more."""
-    good = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    return resample(importance(docs, labelled_texts(docs, labels)), min((1.0 if good is None else good) + MARGIN, 1.0))
+    selected as are good by the cut-off that the labels show."""
+    return resample(importance(docs, labelled_texts(docs, labels)), labels)
 
 
 def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
