@@ -234,6 +234,13 @@ def test_hidden_insults_are_restored(spark):
     assert np.mean([(r.score >= toxicity.THRESHOLD) == (r.toxic == 1) for r in scored]) > 0.97
 
 
+def test_every_disguise_is_looked_at(spark):
+    # Made-up disguises: signs at the end, a letter held once, signs set apart, several separators.
+    rows = made_up_insults(spark, ["idi07", "idioot", "1 d 1 0 t", "i--d--i--o--t", "i_d_i_o_t", "i, d, i, o, t"])
+    scored = toxicity.toxicity(rows, rows.where("doc_id < 600").select("text", "toxic")).join(rows, "doc_id").where("doc_id >= 600").collect()
+    assert not [r.text for r in scored if (r.score >= toxicity.THRESHOLD) != (r.toxic == 1)]
+
+
 def test_toxicity_of_odd_rows(docs, nothing, spark):
     labels = spark.createDataFrame([(i, None if i % 4 else 1, i % 2) for i in range(20)], "doc_id long, quality int, toxic int")
     assert toxicity.score_documents(docs, labels).count() == docs.count()

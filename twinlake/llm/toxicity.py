@@ -17,7 +17,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +31,7 @@ PRIOR_ROWS = 4.0           # weight of the overall toxic share in a feature's ow
 # The letters that a digit or sign may stand for.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "€": "e", "£": "l", "(": "c"}
-SEPARATORS = " .*_-"
+SEPARATORS = " \t\n.,:;/~*_=-"
 # Channel costs: a sign for a letter, a sign of no meaning, a letter held, a separator that does part words.
 SWAP, DROP, REPEAT, PART = 1.0, 2.0, 1.0, 2.0
 LETTERS = 28                               # 0: between words, 1-26: a-z, 27: any other letter
@@ -40,17 +39,17 @@ GRAM = 4                                   # letters of the language model
 
 _SIGNS = re.escape("".join(STANDS_FOR))
 _LETTER = r"[^\W\d_]"
-#: Single letters set apart, or a word in which a sign stands before a letter or a letter is held.
-_STRETCH = re.compile(rf"\b[a-z](?:[ .*_-]{_LETTER}\b){{2,}}"
-                      rf"|(?<![{_SIGNS}\w])[{_SIGNS}\w]*?(?:[{_SIGNS}]{_LETTER}|({_LETTER})\1\1)[{_SIGNS}\w]*")
+_ONE = rf"(?:{_LETTER}|[{_SIGNS}])"
+_INSIDE = rf"(?:[^\W_]|[{_SIGNS}])"
+#: Single letters or signs set apart, or a word that has a sign or the same letter twice in a row.
+_STRETCH = re.compile(rf"(?<![{_SIGNS}\w]){_ONE}(?:[{re.escape(SEPARATORS)}]+{_ONE}(?!{_INSIDE})){{2,}}"
+                      rf"|(?<![{_SIGNS}\w])[{_SIGNS}\w]*?(?:[{_SIGNS}]|({_LETTER})\1)[{_SIGNS}\w]*")
 _CODE = np.zeros(256, np.uint8)
 _CODE[97:123] = _CODE[65:91] = np.arange(1, 27)
 _CODE[192:] = 27
 _CLEAN = np.full(256, 32, np.uint8)         # lower-case letters and bytes of others stay
 _CLEAN[97:123] = _CLEAN[65:91] = np.arange(97, 123)
 _CLEAN[128:] = np.arange(128, 256)
-_SIGN = np.isin(np.arange(256), [ord(c) for c in STANDS_FOR if ord(c) < 128] + [0xE2, 0xC2])
-_APART = np.isin(np.arange(256), [ord(c) for c in SEPARATORS])
 
 
 def letter_counts(texts: DataFrame) -> np.ndarray:
@@ -95,31 +94,38 @@ def _letter_code(letter: str) -> int:
 
 def decode(written: str, model: np.ndarray) -> str:
     """The likeliest word behind a lower-case stretch of text."""
-    paths: dict[tuple[int, str], tuple[float, str]] = {(0, ""): (0.0, "")}
+    # A path's text is its last letter with the text before it, so that long stretches aren't copied.
+    paths: dict[tuple[int, str], tuple[float, tuple | None]] = {(0, ""): (0.0, None)}
     keep = LETTERS ** (GRAM - 1)
+    word = len(written.rstrip("!"))            # exclamation marks at the end may be just that
 
     def step(new, state, last, cost, text):
         if (state, last) not in new or new[state, last][0] > cost:
             new[state, last] = cost, text
 
-    for sign in written:
-        new: dict[tuple[int, str], tuple[float, str]] = {}
+    for at, sign in enumerate(written):
+        new: dict[tuple[int, str], tuple[float, tuple | None]] = {}
         if sign in STANDS_FOR:
             options = [(letter, SWAP) for letter in STANDS_FOR[sign]]
         else:
             options = [(sign, 0.0)] if sign.isalpha() else []
         for (state, last), (cost, text) in paths.items():
             if not sign.isalpha():
-                step(new, state, last, cost + (0.0 if sign in SEPARATORS else DROP), text)
+                step(new, state, last, cost + (0.0 if sign in SEPARATORS or at >= word else DROP), text)
             if sign in SEPARATORS and text:
-                step(new, state * LETTERS % keep, " ", cost + PART + float(model[state * LETTERS]), text + " ")
+                step(new, state * LETTERS % keep, " ", cost + PART + float(model[state * LETTERS]), (text, " "))
             for letter, more in options:
                 if letter == last:
                     step(new, state, last, cost + more + REPEAT, text)
                 after = state * LETTERS + _letter_code(letter)
-                step(new, after % keep, letter, cost + more + float(model[after]), text + letter)
+                step(new, after % keep, letter, cost + more + float(model[after]), (text, letter))
         paths = new
-    return min((cost + float(model[state * LETTERS]), text) for (state, _), (cost, text) in paths.items())[1]
+    text = min((cost + float(model[state * LETTERS]), at, text) for at, ((state, _), (cost, text)) in enumerate(paths.items()))[2]
+    letters = []
+    while text:
+        text, letter = text
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def lower_letters(data: np.ndarray) -> np.ndarray:
@@ -131,23 +137,6 @@ def lower_letters(data: np.ndarray) -> np.ndarray:
     return clean
 
 
-def hinted(data: np.ndarray, clean: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Rows that may hold a suspicious stretch: a quick look at the bytes, which misses none."""
-    n = len(data)
-    letters = np.full(n + 7, 32, np.uint8)     # so that each place has a byte before it and five after
-    letters[1:n + 1] = clean
-    letter = letters > 32
-    hit = _SIGN[data] & letter[2:n + 2]
-    held = letters[2:] == letters[:-2]
-    same = letters[1:] == letters[:-1]
-    hit |= letter[1:n + 1] & same[1:n + 1] & same[2:n + 2] & (clean < 128)
-    hit |= (clean >= 0xC0) & held[1:n + 1] & held[2:n + 2] & held[3:n + 3] & held[4:n + 4][:n] if n else False
-    apart = np.zeros(n + 6, bool)
-    apart[1:n + 1] = _APART[data]
-    hit |= (~letter[:n] & letter[1:n + 1] & apart[2:n + 2] & letter[3:n + 3] & apart[4:n + 4] & letter[5:n + 5])
-    return np.unique(np.searchsorted(offsets, np.flatnonzero(hit), "right") - 1)
-
-
 def restorer(model: np.ndarray):
     """A function that gives the words of a text column: restored, in lower case, and
     parted by whatever is no letter."""
@@ -157,17 +146,9 @@ def restorer(model: np.ndarray):
         return f" {known(found[0])} "
 
     def restore(column: pa.Array) -> Words:
-        data, offsets = text_buffer(column)
-        clean = lower_letters(data)
-        rows = hinted(data, clean, offsets)
-        if len(rows):
-            texts = column.take(pa.array(rows)).to_pylist()
-            mask = np.zeros(len(column), bool)
-            mask[rows] = True
-            mended = pa.array([_STRETCH.sub(mend, t.lower()) for t in texts], column.type)
-            data, offsets = text_buffer(pc.replace_with_mask(column, pa.array(mask), mended))
-            clean = lower_letters(data)
-        return split_buffer(clean, offsets)
+        texts = [_STRETCH.sub(mend, (t or "").lower()) for t in column.to_pylist()]
+        data, offsets = text_buffer(pa.array(texts, pa.large_string()))
+        return split_buffer(lower_letters(data), offsets)
 
     return restore
 
