@@ -215,6 +215,14 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "plain")] == ["", "", "", "plain"]
 
 
+def test_a_short_end_after_an_advert_stays():
+    advert = "<div class=advert><p>Buy<p>now<p>and<p>save</div>"
+    page = f"""<body><div><h1>Title</h1><p>{'Long text. ' * 40}</p><p>{'More text. ' * 40}</p>{advert}<p>The end.</p></div>
+        <div><p>a<p>b<p>c</div></body>"""
+    lines = html_text.main_text(page).split("\n")
+    assert lines[0] == "Title" and "The end." in lines and not {"Buy", "save"} & set(lines)
+
+
 def made_up_insults(spark, hidden):
     """Invented posts, some with a mild insult that the test has made up to be found."""
     draw = random.Random(2)

@@ -4,7 +4,8 @@ Markup is stripped and each block element gives a line. A line's weight is the l
 its text, or 0 if it stands in a part that the markup names as something else than the
 article, or is mostly links. Weights are summed over a sliding window of lines. Where the
 sums surge from nothing, text begins; where they dive to nothing, it ends. The lines
-between are kept.
+between are kept: of a page that marks no article, those of the heaviest stretch and of
+all others within the element that holds it.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +25,7 @@ from twinlake.llm.words import slices
 from twinlake.sources.catalog import read_table
 
 WINDOW = 3                 # lines
-LEAST_SHARE = 0.2          # of the heaviest stretch, for another stretch to be kept
+DEEPEST = 512              # open elements, as in browsers; those within are taken for part of the last
 LINK_SHARE = 0.7           # of a line's text within links, from which it is a menu
 
 # Elements whose content is never shown, and those that start a new line.
@@ -51,6 +53,7 @@ class Line(NamedTuple):
     linked: int            # characters within links
     aside: bool
     article: bool
+    within: tuple[int, ...]    # elements around the line's own, from the outermost
 
 
 def page_lines(page: str) -> list[Line]:
@@ -61,12 +64,13 @@ def page_lines(page: str) -> list[Line]:
     link = False
     article = 0
     aside: list[str] = []  # open elements from the outermost that isn't part of the article
+    opened: list[tuple[str, int]] = []                     # open block elements, with where they start
     page = _UNSEEN.sub(" ", page)
 
     def end_line() -> None:
         nonlocal linked
         if text := " ".join(html.unescape("".join(words)).split()):
-            lines.append(Line(text, linked, bool(aside), article > 0))
+            lines.append(Line(text, linked, bool(aside), article > 0, tuple(start for _, start in opened[:-1])))
         words.clear()
         linked = 0
 
@@ -80,6 +84,15 @@ def page_lines(page: str) -> list[Line]:
         closing = tag[1] == "/"
         if name in BLOCKS:
             end_line()
+            if closing:
+                if any(name == x for x, _ in opened):
+                    while opened.pop()[0] != name:
+                        pass
+            elif name != "hr":
+                if opened and (opened[-1][0] == "p" or opened[-1][0] == name == "li"):      # ended by what follows
+                    opened.pop()
+                if len(opened) < DEEPEST:
+                    opened.append((name, tag.start()))
         elif name == "br":
             words.append(" ")
         elif name == "a":
@@ -116,9 +129,11 @@ def main_text(page: str | None) -> str:
     sums = np.convolve(weights, np.ones(WINDOW, np.int64))       # of the window that ends at each line
     filled = np.concatenate([[False], sums > 0, [False]])
     surge, dive = np.flatnonzero(filled[1:] & ~filled[:-1]), np.flatnonzero(filled[:-1] & ~filled[1:])
-    mass = np.array([weights[a:b].sum() for a, b in zip(surge, dive)])
-    kept = [range(a, min(b, len(lines))) for a, b, m in zip(surge, dive, mass) if marked or m >= LEAST_SHARE * mass.max()]
-    return "\n".join(lines[i].text for part in kept for i in part if weights[i])
+    stretches = [[i for i in range(a, min(b, len(lines))) if weights[i]] for a, b in zip(surge, dive)]
+    if not marked:
+        holder = commonprefix([lines[i].within for i in max(stretches, key=lambda part: weights[part].sum())])
+        stretches = [[i for i in part if lines[i].within[:len(holder)] == holder] for part in stretches]
+    return "\n".join(lines[i].text for part in stretches for i in part)
 
 
 def extract(pages: DataFrame, key: str = "page_id", markup: str = "html") -> DataFrame:
