@@ -204,6 +204,22 @@ def test_chunks_have_the_best_path_of_the_whole(docs, texts, nothing):
         assert read[i] == (text or "")
         assert codec.score[ids[i]].sum() == pytest.approx(codec.score[codec.library.encode(text or "")].sum(), abs=1e-2)
     assert not piece_codec.encode(nothing, path).count()
+    assert_copies_are_encoded_each(docs, path, ids)
+
+
+def assert_copies_are_encoded_each(docs, path, ids):
+    """Two equal long rows, and a third of the same text without a key."""
+    from pyspark.sql import functions as F
+
+    row = docs.where("length(text) > 200").orderBy("doc_id").limit(1)
+    copies = row.union(row).union(row.withColumn("doc_id", F.lit(None).cast("long")))
+    found = defaultdict(list)
+    for r in piece_codec.encode(copies, path, chunk=60).collect():
+        found[r.chunk].append((r.doc_id, tuple(r.ids)))
+    key = row.first().doc_id
+    for same in found.values():
+        assert Counter(k for k, _ in same) == {key: 2, None: 1} and len({x for _, x in same}) == 1
+    assert [i for chunk in sorted(found) for i in found[chunk][0][1]] == ids[key]
 
 
 def test_main_text():

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from twinlake.llm.words import slices
 from twinlake.sources.catalog import read_table
 
 CHUNK = 1 << 15            # characters
+CUT_AT_ONCE = 16           # chunks of a long text held beside it
+IDS_AT_ONCE = 1 << 17      # ids turned into Python numbers at a time
 SPACE = "▁"           # stands for a space in pieces
 _NEVER = -1e30
 
@@ -203,8 +206,8 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
     """(key, chunk, ids): the ids of each text's best segmentation, in chunks from 0 on; texts
     of up to ``chunk`` characters have one. ``vocabulary`` is the path of a ``.model`` file.
 
-    A NULL or empty text has one chunk without ids. ``key`` must be unique for texts of
-    several chunks; an empty table gives an empty result; other columns don't matter.
+    A NULL or empty text has one chunk without ids. Repeated rows are encoded each, also
+    under the same key; an empty table gives an empty result; other columns don't matter.
     """
     shipped = bpe.ship(docs.sparkSession, vocabulary)
     reach = _codec(shipped).longest
@@ -220,40 +223,67 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
                     [part.column("key"), pa.array(np.zeros(len(ids), np.int32)), pa.array(ids, pa.list_(pa.int32()))],
                     ["key", "chunk", "ids"])
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                for row, spaced in enumerate(part.column("text").to_pylist()):
+                    for at in range(0, len(spaced), CUT_AT_ONCE * chunk):
+                        starts = range(at, min(at + CUT_AT_ONCE * chunk, len(spaced)), chunk)
+                        alike = [part.column(c)[row] for c in ("key", "digest")]
+                        yield pa.RecordBatch.from_arrays(
+                            [*[pa.array([x.as_py()] * len(starts), x.type) for x in alike],
+                             pa.array([i // chunk for i in starts], pa.int32()),
+                             pa.array([spaced[i:i + chunk + reach] for i in starts], pa.string())],
+                            ["key", "digest", "chunk", "text"])
+
     short = rows.where(F.length("text") <= chunk).mapInArrow(whole, f"key {kind}, chunk int, ids array<int>")
-    # The library puts a space before a text, and so do the chunks.
-    spaced = rows.where(F.length("text") > chunk).select("key", F.concat(F.lit(SPACE), F.translate("text", " ", SPACE)).alias("text"))
-    chunks = (spaced.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.floor((F.length("text") - 1) / chunk).cast("int"))))
-              .select("key", "chunk", F.substring("text", F.col("chunk") * chunk + 1, F.lit(chunk + reach)).alias("text"))
-              .repartition("key", "chunk"))
+    # The library puts a space before a text, and so do the chunks. Equal texts have equal
+    # states, so a text is known by its digest.
+    chunks = (rows.where(F.length("text") > chunk)
+              .select("key", F.sha2("text", 256).alias("digest"), F.concat(F.lit(SPACE), F.translate("text", " ", SPACE)).alias("text"))
+              .mapInArrow(cut, f"key {kind}, digest string, chunk int, text string")
+              .repartition("digest", "chunk"))
 
     def transfers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shipped)
         for batch in batches:
-            found = [codec.transfer(t, min(chunk, len(t))).tobytes() for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.binary())], ["key", "chunk", "matrix"])
+            for part in slices(batch, "text"):
+                found = [codec.transfer(t, min(chunk, len(t))).tobytes() for t in part.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(found, pa.binary())], ["digest", "chunk", "matrix"])
 
     def settle(table: pa.Table) -> pa.Table:
         table = table.sort_by("chunk")
         states = border_states([np.frombuffer(m).reshape(reach, reach) for m in table.column("matrix").to_pylist()])
-        return pa.table({"of": table.column("key"), "at": table.column("chunk"), "first": pa.array(states[:-1], pa.int32()),
+        return pa.table({"of": table.column("digest"), "at": table.column("chunk"), "first": pa.array(states[:-1], pa.int32()),
                          "next": pa.array(states[1:], pa.int32())})
 
-    states = (chunks.mapInArrow(transfers, f"key {kind}, chunk int, matrix binary")
-              .groupBy("key").applyInArrow(settle, f"of {kind}, at int, first int, next int"))
+    states = (chunks.select("digest", "chunk", "text").dropDuplicates(["digest", "chunk"])
+              .mapInArrow(transfers, "digest string, chunk int, matrix binary")
+              .groupBy("digest").applyInArrow(settle, "of string, at int, first int, next int"))
 
     def back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shipped)
         for batch in batches:
-            ids = [codec.encode_between(t[a:min(chunk, len(t)) + b]) for t, a, b in
-                   zip(*[batch.column(c).to_pylist() for c in ("text", "first", "next")])]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(ids, pa.list_(pa.int32()))], ["key", "chunk", "ids"])
+            for part in slices(batch, "text"):
+                ids = [codec.encode_between(t[a:min(chunk, len(t)) + b]) for t, a, b in
+                       zip(*[part.column(c).to_pylist() for c in ("text", "first", "next")])]
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(ids, pa.list_(pa.int32()))], ["key", "chunk", "ids"])
 
-    long = (chunks.join(states, (F.col("key") == F.col("of")) & (F.col("chunk") == F.col("at")))
+    long = (chunks.join(states, (F.col("digest") == F.col("of")) & (F.col("chunk") == F.col("at")))
             .select("key", "chunk", "text", "first", "next").mapInArrow(back, f"key {kind}, chunk int, ids array<int>"))
     return short.union(long).withColumnRenamed("key", key)
 
 
+def _by_ids(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows with about IDS_AT_ONCE ids in all, one row at least."""
+    total = np.cumsum(pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < batch.num_rows:
+        upto = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + IDS_AT_ONCE, "right")))
+        yield batch.slice(at, upto - at)
+        at = upto
+
+
 def decode(encoded: DataFrame, vocabulary: str, key: str = "doc_id") -> DataFrame:
     """``encoded`` (of :func:`encode`) with ``text``, what each chunk's ids stand for; a
     document's chunks in their order are its text."""
@@ -262,9 +292,10 @@ def decode(encoded: DataFrame, vocabulary: str, key: str = "doc_id") -> DataFram
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _codec(shipped).bytes_of
         for batch in batches:
-            texts = [b"".join(map(table.__getitem__, ids))[chunk == 0:].decode("utf-8", "replace")
-                     for chunk, ids in zip(batch.column("chunk").to_pylist(), batch.column("ids").to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [key, "chunk", "ids", "text"])
+            for part in _by_ids(batch):
+                texts = [b"".join(map(table.__getitem__, ids))[chunk == 0:].decode("utf-8", "replace")
+                         for chunk, ids in zip(part.column("chunk").to_pylist(), part.column("ids").to_pylist())]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [key, "chunk", "ids", "text"])
 
     return encoded.select(key, "chunk", "ids").mapInArrow(
         read, f"`{key}` {encoded.schema[key].dataType.simpleString()}, chunk int, ids array<int>, text string")
