@@ -18,6 +18,7 @@ import re
 import uuid
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ from twinlake.llm import bpe
 from twinlake.llm.words import slices
 from twinlake.sources.catalog import read_table
 
-WORDS_KEPT = 150_000       # words that a worker remembers
+WORDS_KEPT = 300_000       # words that a worker remembers
+LINE = 200                 # words that are given to the libraries at once
 #: Pairs of ids that are sent to every executor at most: those that make up at least this share of all links.
 COMMON_PAIRS = 1 << 20
 
@@ -45,6 +47,12 @@ def _bytes_of_symbols() -> dict[str, bytes]:
     return {chr(b): bytes([b]) for b in printable} | {chr(256 + i): bytes([b]) for i, b in enumerate(others)}
 
 
+def _flat(lists: list) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all lists in one array, and the list that each is from."""
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int64, sizes.sum()), np.repeat(np.arange(len(lists)), sizes)
+
+
 class Aligner:
     """Aligns words and remembers them."""
 
@@ -63,13 +71,17 @@ class Aligner:
         names = [b.id_to_piece(i) for i in range(b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else b"" if b.is_control(i) or b.is_unknown(i)
                         else p.replace("▁", " ").encode() for i, p in enumerate(names)]
+        self.a_sizes = np.array([len(self.a_bytes.get(i, b"")) for i in range(max(self.a_bytes) + 1)])
+        self.b_sizes = np.array(list(map(len, self.b_bytes)))
+        # An id within its group, as the last one of A and as the last one of B.
+        self.shown = np.array([[b"%d%s" % (i, end) for i in range(max(len(self.a_sizes), len(names)))] for end in (b",", b"|", b";")], object)
         self.by_word = not any(_INNER_SPACE.search(p) for p in names)
         self.forget()
 
     def forget(self) -> None:
         """Start the table of words anew. For word w: ``sizes[6 * w:]`` has its tokens in
         both vocabularies, groups, links, whether its bytes are right, and where in
-        ``links`` its id pairs start; ``groups[w]`` is the text of its groups."""
+        ``links`` its id pairs start; ``groups[w]`` is the text of its groups, each with a ; after it."""
         self.place: dict[str, int] = {}
         self.sizes, self.links, self.groups = array("q"), array("q"), []
 
@@ -77,43 +89,78 @@ class Aligner:
         return _BETWEEN_WORDS.split(text) if self.by_word else [text]
 
     def learn(self, words: list[str]) -> None:
+        """Align all words that aren't known yet, many of them joined to one line."""
         new = [w for w in dict.fromkeys(words) if w not in self.place]
-        in_a = self.a.encode_batch([" " + w for w in new], add_special_tokens=False)
-        in_b = self.b.encode(new, return_type="proto", num_threads=1) if new else []
-        for word, a, b in zip(new, in_a, in_b):
-            self.place[word] = len(self.groups)
-            self._align(word, a.ids, a.offsets, b.pieces)
-
-    def _align(self, word: str, a_ids: list[int], offsets: list[tuple[int, int]], pieces) -> None:
-        """``offsets`` count characters of the word with a space before it, the spans of
-        ``pieces`` bytes of the word alone."""
-        spaced = " " + word
-        place = range(len(spaced) + 1) if spaced.isascii() else [0, *np.cumsum([len(c.encode()) for c in spaced]).tolist()]
-        a_ends, at = [], 0
-        for i, (_, end) in enumerate(offsets):
-            inside = i + 1 < len(offsets) and offsets[i + 1][0] < end
-            at = at + len(self.a_bytes[a_ids[i]]) if inside else place[end]
-            a_ends.append(at)
-        b_ids, b_ends, at = [], [], 0
-        for p in pieces:
-            end = p.end
-            at = at + len(self.b_bytes[p.id]) if end == p.begin else end + 1
-            b_ids.append(p.id)
-            b_ends.append(at)
-        blob = spaced.encode()
-        right = (b"".join([self.a_bytes[i] for i in a_ids]) == blob and b"".join([self.b_bytes[i] for i in b_ids]) == blob)
-        start, groups = len(self.links), []
-        if right:
-            i = j = a_first = b_first = 0
-            while i < len(a_ids):
-                self.links.append(a_ids[i] << 32 | b_ids[j])
-                a_end, b_end = a_ends[i], b_ends[j]
-                i, j = i + (a_end <= b_end), j + (b_end <= a_end)
-                if a_end == b_end:
-                    groups.append(f"{','.join(map(str, a_ids[a_first:i]))}|{','.join(map(str, b_ids[b_first:j]))}")
-                    a_first, b_first = i, j
-        self.sizes.extend((len(a_ids), len(b_ids), len(groups), len(self.links) - start, right, start))
-        self.groups.append(";".join(groups).encode())
+        plain = [w for w in new if w and w == w.strip()]
+        odd = set(new).difference(plain)
+        self._learn([plain[i:i + LINE] for i in range(0, len(plain), LINE)] + [[w] for w in new if w in odd])
+
+    def _learn(self, lines: list[list[str]]) -> None:
+        if not lines:
+            return
+        texts = [" " + " ".join(line) for line in lines]
+        in_a = self.a.encode_batch(texts, add_special_tokens=False)
+        in_b = [p.pieces for p in self.b.encode([t[1:] for t in texts], return_type="proto", num_threads=1)]
+        a, of_a = _flat([e.ids for e in in_a])
+        spans = np.fromiter(chain.from_iterable(chain.from_iterable([e.offsets for e in in_a])), np.int64, 2 * len(a)).reshape(-1, 2)
+        of_b = np.repeat(np.arange(len(lines)), np.fromiter(map(len, in_b), np.int64, len(lines)))
+        b, b_upto = [np.array(x, np.int64) for x in ([p.id for pieces in in_b for p in pieces], [p.end for pieces in in_b for p in pieces])]
+        if not self._same("".join(texts), a, b):
+            at, bt = [np.searchsorted(of, np.arange(len(lines) + 1)).tolist() for of in (of_a, of_b)]
+            right = np.array([self._same(t, a[at[i]:at[i + 1]], b[bt[i]:bt[i + 1]]) for i, t in enumerate(texts)])
+            wrong = [line for line, good in zip(lines, right) if not good]
+            self._learn([[w] for line in wrong if len(line) > 1 for w in line])
+            # The documents of wrong words have no alignment: that they are wrong is all that counts.
+            alone = [line[0] for line in wrong if len(line) == 1]
+            self._add(alone, np.zeros((len(alone), 5), np.int64), [b""] * len(alone))
+            lines, texts = [[x for x, good in zip(column, right) if good] for column in (lines, texts)]
+            number = np.cumsum(right) - 1
+            kept_a, kept_b = right[of_a], right[of_b]
+            a, spans, of_a = a[kept_a], spans[kept_a], number[of_a[kept_a]]
+            b, b_upto, of_b = b[kept_b], b_upto[kept_b], number[of_b[kept_b]]
+        if lines:
+            self._align([w for line in lines for w in line], texts, a, of_a, spans, b, of_b, b_upto)
+
+    def _same(self, text: str, a: np.ndarray, b: np.ndarray) -> bool:
+        return b"".join(map(self.a_bytes.__getitem__, a.tolist())) == text.encode() == b"".join(map(self.b_bytes.__getitem__, b.tolist()))
+
+    def _add(self, words: list[str], sizes: np.ndarray, groups: list[bytes]) -> None:
+        starts = len(self.links) + np.cumsum(sizes[:, 3]) - sizes[:, 3]
+        self.place.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
+        self.sizes.frombytes(np.column_stack([sizes, starts]).tobytes())
+        self.groups += groups
+
+    def _align(self, words: list[str], texts: list[str], a: np.ndarray, of_a: np.ndarray, spans: np.ndarray, b: np.ndarray,
+               of_b: np.ndarray, b_upto: np.ndarray) -> None:
+        """``a`` and ``b`` are the ids of all lines, ``of_a`` and ``of_b`` their lines. ``spans``
+        count characters of a line, ``b_upto`` its bytes without the first space."""
+        blob = np.frombuffer("".join(texts).encode(), np.uint8)
+        place = np.append(np.flatnonzero((blob & 0xC0) != 0x80), len(blob))        # byte at which each character starts
+        char = np.cumsum([0, *map(len, texts)])
+        first = place[char]
+
+        # A token of A ends within a character if the next one starts before its end; one of
+        # B if it ends where the one before it did. The tokens' own bytes tell where exactly.
+        within = np.append((spans[1:, 0] < spans[:-1, 1]) & (of_a[1:] == of_a[:-1]), False)
+        a_ends = np.where(within, np.cumsum(self.a_sizes[a]), place[char[of_a] + spans[:, 1]])
+        begun = np.append(0, np.where(of_b[1:] == of_b[:-1], b_upto[:-1], 0))
+        b_ends = np.where(b_upto == begun, np.cumsum(self.b_sizes[b]), first[of_b] + 1 + b_upto)
+
+        # Between two neighbouring ends of either vocabulary lies the overlap of one pair of tokens.
+        ends = np.union1d(a_ends, b_ends)
+        pairs = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
+        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        group = np.searchsorted(cuts, np.concatenate([a_ends, b_ends])) * 2
+        group[len(a):] += 1
+        order = np.argsort(group, kind="stable")
+        last = np.append(group[order][1:] != group[order][:-1], True)
+        shown = self.shown[np.where(last, 1 + (group[order] & 1), 0), np.concatenate([a, b])[order]].tolist()
+
+        borders = place[np.cumsum([0, *[len(w) + 1 for w in words]])]
+        sizes = [np.diff(np.searchsorted(x, borders, "right")) for x in (a_ends, b_ends, cuts, ends)] + [np.ones(len(words), np.int64)]
+        upto = np.cumsum(sizes[0] + sizes[1]).tolist()
+        self._add(words, np.column_stack(sizes), [b"".join(shown[i:j]) for i, j in zip([0, *upto], upto)])
+        self.links.frombytes(pairs.tobytes())
 
     def documents(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], tuple[np.ndarray, ...]]:
         """For each text its tokens in both vocabularies, groups and links; the checksum of
@@ -130,7 +177,7 @@ class Aligner:
         np.add.at(totals, of, sizes[word, :5])
         right = totals[:, 4] == np.bincount(of, minlength=len(texts))
         totals[~right] = 0
-        checksums = [hashlib.sha256(b";".join([self.groups[w] for w in f])).hexdigest() if f and r else ""
+        checksums = [hashlib.sha256(b"".join([self.groups[w] for w in f])[:-1]).hexdigest() if f and r else ""
                      for f, r in zip(found, right.tolist())]
 
         # Distinct words of a text first, then distinct pairs of ids.
