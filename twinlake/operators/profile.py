@@ -172,10 +172,12 @@ def stats_from_counts(vc: DataFrame, keys=("column_name",)) -> DataFrame:
     out = first.join(central, keys, "left")
     n = F.col("n")
     m2, m3, m4 = F.col("_c2") / n, F.col("_c3") / n, F.col("_c4") / n
-    flat = (m2 == 0)
+    # The mean of equal values is a rounded sum, so equality is read off the extremes.
+    flat = (F.col("min_value") == F.col("max_value")) & ~F.isnan("min_value")
     return out.select(
-        *keys, "row_count", "missing_count", "distinct_count", "n", "mean",
-        F.when(n >= 2, F.sqrt(F.col("_c2") / (n - 1))).alias("stddev"),
+        *keys, "row_count", "missing_count", "distinct_count", "n",
+        F.when(flat, F.col("min_value")).otherwise(F.col("mean")).alias("mean"),
+        F.when(n >= 2, F.when(flat, F.lit(0.0)).otherwise(F.sqrt(F.col("_c2") / (n - 1)))).alias("stddev"),
         F.when((n > 0) & ~flat, m3 / F.pow(m2, 1.5)).alias("skewness"),
         F.when((n > 0) & ~flat, m4 / (m2 * m2) - 3).alias("kurtosis"),
         "min_value", "max_value", "min_time", "max_time", "true_count", "false_count")

@@ -362,7 +362,14 @@ def sample_rows(model: Model, n: int, seed: int, rows_per_partition: int = 500_0
     from pyspark.sql import SparkSession
     spark = SparkSession.getActiveSession()
     parts = max(1, -(-n // rows_per_partition))
-    rows = spark.range(0, n, 1, parts).withColumnRenamed("id", "_row")
+    return sample_for(spark.range(0, n, 1, parts).withColumnRenamed("id", "_row"), model, n, seed)
+
+
+def sample_for(rows: DataFrame, model: Model, n: int, seed: int) -> DataFrame:
+    """A draw from ``model`` for each of ``rows``, whose other columns come first. ``_row``
+    numbers the rows and alone decides, with the seed, what is drawn; ``n`` is greater than
+    every number."""
+    given = [c for c in rows.columns if c != "_row"]
     rid = F.col("_row")
     names = [f.name for f in model.schema.fields]
     stream = {name: 16 * (i + 1) for i, name in enumerate(names)}
@@ -463,4 +470,40 @@ def sample_rows(model: Model, n: int, seed: int, rows_per_partition: int = 500_0
         else:
             rows = rows.withColumn(name, F.concat(F.lit(f"syn-{seed}-"), rid.cast("string")))
 
-    return rows.select(*[quoted(n).cast(model.schema[n].dataType).alias(n) for n in names])
+    return rows.select(*given, *[quoted(n).cast(model.schema[n].dataType).alias(n) for n in names])
+
+
+# --------------------------------------------------------------------------- linked tables
+
+def children_per_parent(parents: DataFrame, parent_key: str, children: DataFrame, child_key: str, foreign_key: str) -> DataFrame:
+    """(children): for each distinct parent its number of distinct children, as text, so that
+    a generator keeps the numbers as they are."""
+    ids = parents.select(quoted(parent_key).alias("parent")).where("parent is not null").distinct()
+    counted = (children.select(quoted(foreign_key).alias("of"), quoted(child_key).alias("child"))
+               .where("of is not null and child is not null").distinct().groupBy("of").agg(F.count(F.lit(1)).alias("n")))
+    return ids.join(counted, F.col("parent") == F.col("of"), "left").select(F.coalesce("n", F.lit(0)).cast("string").alias("children"))
+
+
+def sample_linked(parents: DataFrame, parent_key: str, children: DataFrame, child_key: str, foreign_key: str,
+                  new_parents: DataFrame, seed: int) -> DataFrame:
+    """Synthetic rows of ``children`` that belong to ``new_parents``.
+
+    Every new parent (each distinct key) gets a number of children drawn from the real
+    numbers of children per parent, 0 included; rows without a parent are added in the
+    real share. The child keys are fresh. Rows are numbered along the sorted parents, so the
+    same inputs and seed give the same rows under any partitioning.
+    """
+    spark = children.sparkSession
+    per_parent = fit_model(children_per_parent(parents, parent_key, children, child_key, foreign_key))
+    ids = new_parents.select(quoted(parent_key).cast("long").alias("_row")).where("_row is not null").distinct()
+    drawn = sample_for(ids.withColumn("parent", F.col("_row")), per_parent, 0, seed + 1).select("parent", F.col("children").cast("long").alias("n"))
+    placed = materialize(running_totals(drawn.where("n > 0"), [], [F.col("parent").asc()], ["n"]).select("parent", "n", "cum_n"))
+    linked = placed.agg(F.max("cum_n")).first()[0] or 0
+    total, orphans = children.agg(F.count(F.lit(1)), F.count_if(quoted(foreign_key).isNull())).first()
+    extra = round(linked * orphans / (total - orphans)) if total > orphans else 0
+    numbered = (placed.select("parent", F.explode(F.sequence(F.col("cum_n") - F.col("n"), F.col("cum_n") - 1)).alias("_row"))
+                .union(spark.range(linked, linked + extra).select(F.lit(None).cast("long").alias("parent"), "id")))
+    model = fit_model(children.drop(foreign_key), identifiers=(child_key,))
+    kind = children.schema[foreign_key].dataType
+    return (sample_for(numbered, model, linked + extra, seed).withColumn(foreign_key, F.col("parent").cast(kind))
+            .select(*[quoted(f.name) for f in children.schema.fields if kind_of(f.dataType) is not None]))

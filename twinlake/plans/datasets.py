@@ -14,6 +14,7 @@ from twinlake.plans.lakehouse import (CLAIMS, CLINIC, CLINIC_SYNTHETIC, LAKE_TAB
 from twinlake.plans.profiling import union_all
 from twinlake.sources import catalog as C
 from twinlake.sources import text as X
+from twinlake.sources.imports import import_datasets
 
 
 def work_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
@@ -125,3 +126,9 @@ def ingest_sources(spark: SparkSession, folder: str, warehouse: str | None = Non
     return spark.createDataFrame(
         results, "dataset_name string, target_table string, rows_read bigint, "
                  "rows_written bigint, rows_rejected bigint, status string")
+
+
+def import_files(spark: SparkSession, folder: str, root: str, schemas: dict, warehouse: str | None = None) -> DataFrame:
+    """Import every registered dataset, enabled or not, from its registered path below
+    ``root`` under the declared schema of its name, and count the rows that don't fit."""
+    return import_datasets(spark, C.read_table(spark, folder, REGISTRY), root, schemas, warehouse or work_dir(spark, "imported"))

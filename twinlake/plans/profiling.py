@@ -7,10 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinlake.functions.kinds import is_missing, kind_of, quoted
+from twinlake.functions.kinds import is_missing, kind_of, profiled_columns, quoted
+from twinlake.functions.runtime import materialize
 from twinlake.operators import profile as P
 from twinlake.plans.lakehouse import CALENDAR, CLAIMS, CLINIC, CLINIC_SNAPSHOTS, REGISTRY
 from twinlake.sources.catalog import folder_tables, read_table
+from twinlake.sources.store import store_profile, store_rows
 
 PROFILED_TABLES = [CLINIC, CALENDAR, CLAIMS]
 
@@ -111,6 +113,25 @@ def profile_catalog(spark: SparkSession, folder: str, approximate: bool = False)
                       for t in names])
 
 
+def profile_database(spark: SparkSession, database: str, out: str) -> DataFrame:
+    """Profile every permanent table that a catalog database holds now, views left out.
+
+    The profiles are stored below ``out``/profiles and the tables' column and row counts
+    below ``out``/shapes, one partition for each table; neither is a catalog table, so the
+    next run doesn't profile them."""
+    names = sorted(t.name for t in spark.catalog.listTables(database) if t.tableType in ("MANAGED", "EXTERNAL"))
+    if not names:
+        return spark.createDataFrame([], P.PROFILE_SCHEMA)
+    frames = {t: spark.table(f"`{database}`.`{t}`") for t in names}
+    store_rows(union_all([P.table_shape(df, t) for t, df in frames.items()]), f"{out}/shapes")
+    frames = {t: df for t, df in frames.items() if profiled_columns(df)}
+    if not frames:
+        return spark.createDataFrame([], P.PROFILE_SCHEMA)
+    profile = materialize(P.profile_tables(frames).select(*P.PROFILE_COLUMNS))
+    store_profile(profile, f"{out}/profiles")
+    return profile
+
+
 def approx_profile_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return profile_catalog(spark, folder, approximate=True)
 

@@ -59,6 +59,16 @@ def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -
     return df.select(*[_unprotect(quoted(c)).alias(c) for c in columns])
 
 
+def read_csv_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_csv`, for files of unknown quality: a row with too few or too many
+    fields has its text in ``_malformed`` instead of ending the job."""
+    columns = spark.read.options(**_READ_OPTIONS).csv(path).columns
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "_malformed"]])
+    options = _READ_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}
+    df = spark.read.options(**options).schema(schema).csv(path)
+    return df.select(*[_unprotect(quoted(c)).alias(c) for c in columns], "_malformed")
+
+
 # --------------------------------------------------------------------------- convert
 
 _INT = r"^[+-]?[0-9]+(\.0+)?$"
@@ -113,12 +123,13 @@ def _match_columns(text_df: DataFrame, schema: T.StructType) -> dict[str, str |
 
 
 def convert_to_schema(text_df: DataFrame, schema: T.StructType,
-                      keep_text: tuple[str, ...] | None = None) -> DataFrame:
+                      keep_text: tuple[str, ...] | None = None, carry: list[str] | None = None) -> DataFrame:
     """Convert a text dataset to ``schema`` (names matched ignoring case).
 
     Columns whose type has no text form (arrays, maps, structs) stay text, as do the
     names in ``keep_text``. Adds ``invalid_columns``: the names, in schema order, of the
     fields whose non-NULL text did not convert (they become NULL). No row is dropped.
+    The columns of ``carry`` come along unchanged in a struct ``carried``.
     """
     match = _match_columns(text_df, schema)
     values, flags = [], []
@@ -133,7 +144,8 @@ def convert_to_schema(text_df: DataFrame, schema: T.StructType,
         flags.append(F.when(failed, F.lit(f.name)))
     invalid = (F.filter(F.array(*flags), lambda x: x.isNotNull()) if flags
                else F.array().cast("array<string>"))
-    return text_df.select(*values, invalid.alias("invalid_columns"))
+    carried = [F.struct(*[quoted(c) for c in carry]).alias("carried")] if carry else []
+    return text_df.select(*values, invalid.alias("invalid_columns"), *carried)
 
 
 def typed_view(text_df: DataFrame, schema: T.StructType) -> DataFrame:
