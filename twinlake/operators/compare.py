@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from twinlake.functions.gram import pair_correlations
 from twinlake.functions.kinds import as_text, kind_of, profiled_columns, quoted
 from twinlake.functions.ranks import at_ranks, ceil_share, join_on, running_totals
 from twinlake.functions.runtime import materialize
-from twinlake.operators.synth import pair_correlations, split_kinds, fit_continuous
+from twinlake.operators.nearest import nearest_distances
+from twinlake.operators.synth import split_kinds, fit_continuous
 
 REAL, SYNTH = "real", "synthetic"
 
@@ -52,15 +54,7 @@ def correlation_matrix(df: DataFrame, cols: list[str] | None = None) -> DataFram
     """(column_a, column_b, pair_rows, correlation) for every ordered pair of numeric
     columns, diagonal included; rows count where both are present (not NULL/NaN)."""
     cols = cols if cols is not None else _numeric(df)
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            xa, xb = _present_num(quoted(a)), _present_num(quoted(b))
-            pairs.append(F.when(xa.isNotNull() & xb.isNotNull(), F.struct(
-                F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                xa.alias("a"), xb.alias("b"))))
-    long = df.select(F.inline(F.filter(F.array(*pairs), lambda p: p.isNotNull())))
-    half = pair_correlations(long, ["column_a", "column_b"])
+    half = pair_correlations(df, {c: _present_num(quoted(c)) for c in cols}).drop("stratum")
     spark = df.sparkSession
     grid = spark.createDataFrame([(a, b) for i, a in enumerate(cols) for b in cols[i:]],
                                  "column_a string, column_b string")
@@ -523,71 +517,8 @@ def _standardized(df: DataFrame, cols: list[str], mu, sd) -> DataFrame:
                          for i, c in enumerate(cols)])
 
 
-def nearest_distances(real_z: DataFrame, synth_z: DataFrame, k: int,
-                      directions: np.ndarray, start_cell: float, bound: float) -> DataFrame:
-    """(sid, d): exact Euclidean distance from every synthetic point to its nearest
-    real point, without emitting all pairs.
-
-    Points are projected on a few orthonormal ``directions`` and bucketed into a grid
-    of cell size r. A synthetic point is compared with the real points of its own and
-    the adjacent cells; since projections never lengthen distances, a nearest
-    candidate at distance d <= r is the true nearest point. Points not settled that
-    way are retried with a four times coarser grid, until r reaches ``bound`` (no
-    distance exceeds it) and every real point is a candidate.
-    """
-    p = directions.shape[1]
-    z = [F.col(f"z{i}") for i in range(k)]
-
-    def proj(j):
-        terms = [F.lit(float(directions[i, j])) * z[i] for i in range(k)]
-        return sum(terms[1:], terms[0])
-
-    # Distinct real points suffice for nearest distances.
-    points = real_z.groupBy(*[f"z{i}" for i in range(k)]).count().drop("count")
-    points = points.select("*", *[proj(j).alias(f"p{j}") for j in range(p)])
-    pending = synth_z.select("sid", *[f"z{i}" for i in range(k)],
-                             *[proj(j).alias(f"p{j}") for j in range(p)])
-    offsets = F.array(*[F.array(*[F.lit(o) for o in combo])
-                        for combo in _offsets(p)])
-    settled = []
-    r = start_cell
-    while True:
-        last = r >= bound
-        cell = lambda c: F.array(*[F.floor(F.col(f"p{j}") / F.lit(r)).cast("long") for j in range(p)])
-        reals = points.select(cell(None).alias("cell"),
-                              *[F.col(f"z{i}").alias(f"r{i}") for i in range(k)])
-        probes = pending.select("sid", *[f"z{i}" for i in range(k)], cell(None).alias("home"),
-                                F.explode(offsets).alias("off"))
-        probes = probes.select("sid", *[f"z{i}" for i in range(k)], F.zip_with(
-            "home", "off", lambda a, b: a + b).alias("cell"))
-        cand = probes.join(reals, "cell")
-        dist = F.sqrt(sum([(F.col(f"z{i}") - F.col(f"r{i}")) ** 2 for i in range(1, k)],
-                          (F.col("z0") - F.col("r0")) ** 2))
-        best = cand.groupBy("sid").agg(F.min(dist).alias("d"))
-        done = best.where(F.lit(last) | (F.col("d") <= F.lit(r)))
-        done = materialize(done)
-        settled.append(done)
-        if last:
-            break
-        pending = materialize(pending.join(done, "sid", "left_anti"))
-        if pending.isEmpty():
-            break
-        r = min(r * 4.0, bound)
-    out = settled[0]
-    for d in settled[1:]:
-        out = out.unionByName(d)
-    return out
-
-
-def _offsets(p: int):
-    combos = [[]]
-    for _ in range(p):
-        combos = [c + [o] for c in combos for o in (-1, 0, 1)]
-    return combos
-
-
 def nearest_distance_table(real: DataFrame, synth: DataFrame, sample_rows: int | None = None,
-                           seed: int = 0, projections: int = 3):
+                           seed: int = 0):
     """(distances, kept real rows, kept synthetic rows): distances holds (sid, d), one
     row per measured synthetic row; None when there is nothing to measure."""
     cols = pca_columns(real)
@@ -602,27 +533,15 @@ def nearest_distance_table(real: DataFrame, synth: DataFrame, sample_rows: int |
         synth_z = synth_z.withColumn("_h", key).orderBy("_h", *[f"z{i}" for i in range(k)]) \
             .limit(sample_rows).drop("_h")
     synth_z = materialize(synth_z.withColumn("sid", F.monotonically_increasing_id()))
-    n_real, _, c_r = _moments(real_z.select(*[F.col(f"z{i}").alias(c) for i, c in enumerate(cols)]),
-                              cols, [0.0] * k, [1.0] * k)
-    n_syn = synth_z.count()
+    real_z = materialize(real_z)
+    n_real, n_syn = real_z.count(), synth_z.count()
     if n_real == 0 or n_syn == 0:
         return None, n_real, n_syn
-    vals, vecs = np.linalg.eigh(c_r)
-    order = np.argsort(vals)[::-1]
-    p = min(projections, k)
-    spread = [max(math.sqrt(max(vals[order[j]], 1e-12)), 1e-6) for j in range(p)]
-    volume = float(np.prod([8.0 * s for s in spread]))
-    start = (volume * 8.0 / max(n_real, 1)) ** (1.0 / p)
-    box = (real_z.unionByName(synth_z.drop("sid"))
-           .agg(*[F.min(f"z{i}").alias(f"a{i}") for i in range(k)],
-                *[F.max(f"z{i}").alias(f"b{i}") for i in range(k)]).first())
-    bound = math.sqrt(sum((box[f"b{i}"] - box[f"a{i}"]) ** 2 for i in range(k))) + 1e-9
-    d = nearest_distances(real_z, synth_z, k, vecs[:, order[:p]], min(start, bound), bound)
-    return d, n_real, n_syn
+    return nearest_distances(real_z, synth_z, [f"z{i}" for i in range(k)]), n_real, n_syn
 
 
 def nearest_real_distance(real: DataFrame, synth: DataFrame, sample_rows: int | None = None,
-                          seed: int = 0, projections: int = 3) -> DataFrame:
+                          seed: int = 0) -> DataFrame:
     """Summary of each synthetic row's distance to its nearest real row on
     standardized continuous columns: real_rows, synthetic_rows, mean_distance,
     stddev_distance (population), min_distance, exact_matches.
@@ -630,7 +549,7 @@ def nearest_real_distance(real: DataFrame, synth: DataFrame, sample_rows: int |
     With ``sample_rows`` only a seeded sample of that many synthetic rows (or all,
     when fewer) is measured."""
     spark = real.sparkSession
-    d, n_real, n_syn = nearest_distance_table(real, synth, sample_rows, seed, projections)
+    d, n_real, n_syn = nearest_distance_table(real, synth, sample_rows, seed)
     if d is None:
         return spark.createDataFrame(
             [(int(n_real), int(n_syn), None, None, None, 0)],

@@ -34,7 +34,7 @@ def column_values(df: DataFrame, table: str) -> DataFrame:
     # Two hashes tell rows apart. A hash skips NULLs, so which columns are NULL is hashed too.
     every = [quoted(c) for c in df.columns]
     row = F.struct(F.xxhash64(*every, *[c.isNull() for c in every]).alias("a"), F.hash(*every[::-1], *[c.isNull() for c in every]).alias("b"))
-    return (df.select(row.alias("row"), F.inline(F.array(*cells))).where("present")
+    return (df.select(row.alias("row"), F.array(*cells).alias("cells")).select("row", F.inline("cells")).where("present")
             .groupBy("column", "number", "text")
             .agg(F.count(F.lit(1)).alias("rows"), (F.min("row") != F.max("row")).alias("repeated"))
             .select(F.lit(table).alias("table"), "column", "number", "text", "rows", "repeated"))

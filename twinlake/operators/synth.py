@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from twinlake.functions.kinds import (as_double, as_text, exact_key, is_fractional, kind_of, profiled_columns,
                                       quoted)
+from twinlake.functions.gram import pair_correlations
 from twinlake.functions.ranks import int_div, join_on, running_totals
 from twinlake.functions.stats import normal_cdf, normal_quantile, std_normal, uniform
 from twinlake.functions.runtime import materialize
@@ -172,66 +173,29 @@ def normal_scores(df: DataFrame, cols, by: str | None = None) -> DataFrame:
     return cum.select("stratum", "column_name", "x", normal_quantile(u).alias("z"))
 
 
-def attach_scores(df: DataFrame, cols, scores: DataFrame, by: str | None = None,
-                  broadcast_rows: int = 2_000_000) -> DataFrame:
-    """Add ``z_<column>`` to every row by looking its value up in the score table.
-
-    A column's score table has one row per distinct finite value; it is broadcast
-    when its counted size is at most ``broadcast_rows`` and joined by a shuffle
-    otherwise (adaptive execution splits hot values)."""
-    sizes = {r["column_name"]: r["n"] for r in
-             scores.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    stratum = quoted(by).cast("string") if by else F.lit(None).cast("string")
-    out = df.withColumn("_stratum", stratum)
-    for i, (name, _, dtype, _) in enumerate(cols):
-        x = as_double(quoted(name), dtype)
-        out = out.withColumn(f"_x{i}", F.when(~_is_bad_number(x), x))
-        table = (scores.where(F.col("column_name") == name)
-                 .select(F.col("stratum").alias(f"_s{i}"), F.col("x").alias(f"_v{i}"),
-                         F.col("z").alias(f"z_{i}")))
-        if sizes.get(name, 0) <= broadcast_rows:
-            table = F.broadcast(table)
-        cond = (out["_stratum"].eqNullSafe(table[f"_s{i}"])) & (out[f"_x{i}"] == table[f"_v{i}"])
-        out = out.join(table, cond, "left").drop(f"_s{i}", f"_v{i}", f"_x{i}")
-    return out
-
-
 def fit_dependence(df: DataFrame, cols, by: str | None = None) -> DataFrame:
     """(stratum, column_a, column_b, pair_rows, correlation) for every unordered pair
     of continuous columns in schema order; Pearson correlation of the normal scores
     over rows where both are present, NULL when fewer than 2 rows or a constant
-    score."""
-    scores = normal_scores(df, cols, by)
-    scored = attach_scores(df, cols, scores, by)
-    pairs = []
+    score.
+
+    All columns' values are looked up in the score table by one join, and a row's scores
+    brought together again."""
     order = {f.name: i for i, f in enumerate(df.schema.fields)}
-    ordered = sorted(range(len(cols)), key=lambda i: order[cols[i][0]])
-    for ai in range(len(ordered)):
-        for bi in range(ai + 1, len(ordered)):
-            i, j = ordered[ai], ordered[bi]
-            za, zb = F.col(f"z_{i}"), F.col(f"z_{j}")
-            both = za.isNotNull() & zb.isNotNull()
-            pairs.append(F.when(both, F.struct(
-                F.lit(cols[i][0]).alias("column_a"), F.lit(cols[j][0]).alias("column_b"),
-                za.alias("a"), zb.alias("b"))))
-    if not pairs:
+    names = [c[0] for c in sorted(cols, key=lambda c: order[c[0]])]
+    kinds = {c[0]: c[2] for c in cols}
+    if len(names) < 2:
         return df.sparkSession.createDataFrame(
             [], "stratum string, column_a string, column_b string, pair_rows bigint, correlation double")
-    long = scored.select(F.col("_stratum").alias("stratum"),
-                         F.inline(F.filter(F.array(*pairs), lambda p: p.isNotNull())))
-    return pair_correlations(long, ["stratum", "column_a", "column_b"])
-
-
-def pair_correlations(long: DataFrame, keys: list[str]) -> DataFrame:
-    """Pearson correlation of columns a and b per key; NULL when fewer than two rows
-    or either side is constant. ``long`` holds only rows where both are present."""
-    agg = long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("pair_rows"), F.covar_pop("a", "b").alias("cov"),
-        F.stddev_pop("a").alias("sa"), F.stddev_pop("b").alias("sb"))
-    corr = F.try_divide(F.col("cov"), F.col("sa") * F.col("sb"))
-    corr = F.when((F.col("pair_rows") >= 2) & (F.col("sa") > 0) & (F.col("sb") > 0),
-                  F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)))
-    return agg.select(*keys, "pair_rows", corr.alias("correlation"))
+    values = [F.struct(F.lit(c).alias("column_name"), as_double(quoted(c), kinds[c]).alias("x")) for c in names]
+    # Rows are numbered before they are unfolded.
+    long = (df.select(F.monotonically_increasing_id().alias("row"), F.array(*values).alias("values"),
+                      (quoted(by) if by else F.lit(None)).cast("string").alias("stratum"))
+            .select("row", "stratum", F.inline("values")).where(~_is_bad_number(F.col("x"))))
+    scored = (join_on(long, normal_scores(df, cols, by), ["stratum", "column_name", "x"]).groupBy("row", "stratum")
+              .agg(*[F.max(F.when(F.col("column_name") == c, F.col("z"))).alias(f"z{i}") for i, c in enumerate(names)]))
+    pairs = pair_correlations(scored, {c: F.col(f"z{i}") for i, c in enumerate(names)}, F.col("stratum"))
+    return pairs.where(F.col("column_a") != F.col("column_b"))
 
 
 # --------------------------------------------------------------------------- model
