@@ -231,6 +231,19 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "plain")] == ["", "", "", "plain"]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<html><head><title>x</title><style>p {}</style><body><article><p>One<p>Two</article>", "One\nTwo"),
+    ('<body><div class="layout has-sidebar"><h1>One</h1><p>Two</p></div><div class="site-footer">x</div>', "One\nTwo"),
+    ('<article><p>One</p><div class="post-body share-enabled"><p>Two</div><div class="entry no-comments"><p>Three</div></article>', "One\nTwo\nThree"),
+    ('<article><p>One</p></article><section id="comments"><article><p>A remark</p></article></section><p>x', "One"),
+    ('<article><p>One</p><div class="post-comments"><article>A remark</article><article>More</article></div><p>Two</article>', "One\nTwo"),
+    ('<p>A first paragraph.</p><p><a href=x>All of it a link</a></p><p>A last paragraph.</p>', "A first paragraph.\nAll of it a link\nA last paragraph."),
+    ('<p><a href=x>Home</a></p><p><a href=x>News</a></p><p>A paragraph.</p>', "A paragraph."),
+])
+def test_pages_as_people_write_them(page, text):
+    assert html_text.main_text(page) == text
+
+
 def test_a_short_end_after_an_advert_stays():
     advert = "<div class=advert><p>Buy<p>now<p>and<p>save</div>"
     page = f"""<body><div><h1>Title</h1><p>{'Long text. ' * 40}</p><p>{'More text. ' * 40}</p>{advert}<p>The end.</p></div>

@@ -29,7 +29,7 @@ DEEPEST = 512              # open elements, as in browsers; those within are tak
 LINK_SHARE = 0.7           # of a line's text within links, from which it is a menu
 
 # Elements whose content is never shown, and those that start a new line.
-HIDDEN = "script style noscript template svg math iframe object canvas head title textarea select"
+HIDDEN = "script style noscript template svg math iframe object canvas title textarea select"
 BLOCKS = ("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer "
           "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot "
           "th thead tr ul").split()
@@ -39,13 +39,29 @@ ASIDE_NAMES = ("ad ads adbox advert adverts advertisement advertising banner bre
                "consent cookie cookies copyright discussion disqus footer login masthead menu modal nav navbar navigation "
                "newsletter notice pager pagination popup promo promotion related reply replies respond share sharing "
                "sidebar signup social sponsor sponsored subscribe subscription toolbar widget")
+#: Words that may stand beside those in a name, as in site-footer or related-posts. Names with any
+#: other word say something else, as has-sidebar or no-comments do.
+PLACES = ("area bar block bottom box button buttons container content entry footer form global header icons inner item items "
+          "left link links list main mobile outer page post posts right section site top wrap wrapper")
+COMMENTS = "comment comments discussion disqus replies reply respond"
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = {"article", "main"}
 
 _UNSEEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({'|'.join(HIDDEN.split())})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>|</?[a-zA-Z][^>]*(?:>|\Z)")
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_ASIDE_NAME = re.compile(rf"(?<![a-z0-9])(?:{'|'.join(ASIDE_NAMES.split())})(?![a-z0-9])", re.I)
+_ASIDE_WORDS, _PLACE_WORDS, _COMMENT_WORDS = [frozenset(x.split()) for x in (ASIDE_NAMES, PLACES, COMMENTS)]
+
+
+def _aside_words(attributes: str) -> set[str]:
+    """The words of class names, ids and roles that name a part beside the article."""
+    found: set[str] = set()
+    for value in _NAMES.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            words = {w.rstrip("0123456789") for w in re.split("[-_:]+", name)} - {""}
+            if words <= _ASIDE_WORDS | _PLACE_WORDS:
+                found |= words & _ASIDE_WORDS
+    return found
 
 
 class Line(NamedTuple):
@@ -64,6 +80,7 @@ def page_lines(page: str) -> list[Line]:
     link = False
     article = 0
     aside: list[str] = []  # open elements from the outermost that isn't part of the article
+    remarks = False        # that one holds readers' comments, which may be articles of their own
     opened: list[tuple[str, int]] = []                     # open block elements, with where they start
     page = _UNSEEN.sub(" ", page)
 
@@ -99,7 +116,7 @@ def page_lines(page: str) -> list[Line]:
             link = not closing
         if name in ARTICLE:
             article = max(article + (-1 if closing else 1), 0)
-            if not closing and not any(x in ASIDE for x in aside):
+            if not closing and not remarks and not any(x in ASIDE for x in aside):
                 aside.clear()          # an unclosed notice doesn't swallow the article
         if closing:
             if name in aside:
@@ -110,9 +127,11 @@ def page_lines(page: str) -> list[Line]:
                 if name in BLOCKS or name == aside[0]:
                     if name != "p" or aside[-1] != "p":   # a paragraph ends the one before it
                         aside.append(name)
-            elif name in ASIDE or name == "header" and not article or name not in ("html", "body", *ARTICLE) and any(
-                    _ASIDE_NAME.search(x) for x in _NAMES.findall(tag[3])):
-                aside.append(name)
+            else:
+                said = _aside_words(tag[3]) if name not in ("html", "body", *ARTICLE) else set()
+                if said or name in ASIDE or name == "header" and not article:
+                    aside.append(name)
+                    remarks = bool(said & _COMMENT_WORDS)
     words.append(page[at:])
     end_line()
     return lines
@@ -122,8 +141,11 @@ def main_text(page: str | None) -> str:
     """The article of a page: its lines joined by one line break; empty if it has none."""
     lines = page_lines(page or "")
     marked = any(x.article and not x.aside for x in lines)
-    weights = np.array([0 if x.aside or marked and not x.article or x.linked > LINK_SHARE * len(x.text) and not marked
-                        else len(x.text) for x in lines], np.int64)
+    links = [not x.aside and x.linked > LINK_SHARE * len(x.text) for x in lines]
+    # Links one below the other are a menu; a single one between other lines is part of the text.
+    alone = [0 < i < len(lines) - 1 and not (links[i - 1] or links[i + 1] or lines[i - 1].aside or lines[i + 1].aside) for i in range(len(lines))]
+    weights = np.array([0 if x.aside or marked and not x.article or links[i] and not alone[i] and not marked
+                        else len(x.text) for i, x in enumerate(lines)], np.int64)
     if not weights.any():
         return ""
     sums = np.convolve(weights, np.ones(WINDOW, np.int64))       # of the window that ends at each line
