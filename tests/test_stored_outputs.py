@@ -55,6 +55,7 @@ def test_the_claims_table_is_merged(spark, scratch):
     rows.withColumn("arrival_ts", F.lit("2024-01-03").cast("timestamp_ntz")).write.parquet(f"{folder}/claim_feed.parquet")
     for _ in range(2):                                     # the second run finds nothing new
         out = streams.ingest_claim_feed(spark, folder, out=f"{scratch}/merged").collect()
+        assert sorted(map(str, spark.table("lake_current.claims").collect())) == sorted(map(str, out))
         assert {(r.claim_id, r.status, r.amount_paid, r.updated) for r in out} == {(1, "approved", 7.5, True), (2, "denied", 0.0, False)}
 
 
@@ -70,3 +71,20 @@ def test_values_are_counted_without_sorting(spark):
     rows = spark.createDataFrame([("a", 1), ("b", 2)], "name string, n int")
     plan = P.value_counts(rows, P.profiled_columns(rows))._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_a_dataset_with_failing_texts_is_flagged(spark, scratch):
+    folder = f"{scratch}/flags"
+    spark.createDataFrame([(1, "a")], "n long, t string").write.parquet(f"{folder}/real.parquet")
+    for name, value in (("good", "2"), ("bad", "two")):
+        spark.createDataFrame([(value, "x")], "n string, t string").write.parquet(f"{folder}/{name}.parquet")
+        datasets.conversion_report(spark, folder, "real", name, out=f"{scratch}/flagged")
+    assert {tuple(r[:2]) + (tuple(r[2]),) for r in datasets.flagged_datasets(spark, f"{scratch}/flagged").collect()} == {
+        ("good", False, ()), ("bad", True, ("n",))}
+
+
+def test_the_mode_of_a_sparse_column_is_found(spark):
+    value = F.when(F.col("id") % 1000 == 0, F.when(F.col("id") % 4000 == 0, F.concat(F.lit("a"), "id")).otherwise("often"))
+    df = spark.range(200_000).select(value.alias("sparse"), F.lit("x").alias("full"))
+    assert {r.column_name: (r.mode_value, r.mode_count_estimate) for r in P.approx_modes(df).collect()} == {
+        "sparse": ("often", 150), "full": ("x", 200_000)}

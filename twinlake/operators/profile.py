@@ -15,6 +15,8 @@ The approximate profile estimates distinct counts (HyperLogLog++) and quartiles
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -465,17 +467,10 @@ def approx_modes(df: DataFrame, share: float = 0.01) -> DataFrame:
     names = [n for n, *_ in cols]
     present = df.select(*[F.when(~is_missing(quoted(n), t), quoted(n)).alias(n)
                           for n, _, t, _ in cols])
-    sizes = present.agg(F.count(F.lit(1)).alias("rows"),
-                        *[F.count(quoted(n)).alias(f"m{i}") for i, n in enumerate(names)]).first()
-    rows = max(sizes["rows"], 1)
-    smallest = min(sizes[f"m{i}"] for i in range(len(names)))
-    # Counters are relative to all rows; scale the share so that sparse columns keep
-    # the guarantee, with a floor that bounds the counters held per partition.
-    support = max(share * smallest / rows / 2, 1e-5)
-    freq = present.freqItems(names, support=support)
-    cand_rows = freq.select(F.inline(F.array(*[
-        F.struct(F.lit(n).alias("column_name"), F.col(f"`{n}_freqItems`").alias("items"))
-        for n in names]))).select("column_name", F.explode("items").alias("text"))
+    # Each column is read on its own, so the share is that of its present values however few.
+    found = [present.select(quoted(n).alias("text")).where("text is not null").freqItems(["text"], support=share / 2)
+             .select(F.lit(n).alias("column_name"), F.explode("text_freqItems").alias("text")) for n in names]
+    cand_rows = reduce(DataFrame.union, found)
     entries = [F.struct(F.lit(n).alias("column_name"), quoted(n).alias("text")) for n in names]
     long = present.select(F.inline(F.array(*entries))).where(F.col("text").isNotNull())
     counted = (long.join(F.broadcast(cand_rows), ["column_name", "text"], "left_semi")

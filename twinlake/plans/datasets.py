@@ -8,13 +8,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinlake.functions.runtime import shared_dir
+from twinlake.functions.runtime import materialize, shared_dir
 from twinlake.plans.lakehouse import (CLAIMS, CLINIC, CLINIC_SYNTHETIC, LAKE_TABLES,
                                       REGISTRY, SOURCE_DATABASE, SYNTHETIC_SUFFIX)
 from twinlake.plans.profiling import union_all
 from twinlake.sources import catalog as C
 from twinlake.sources import text as X
 from twinlake.sources.imports import import_datasets
+from twinlake.sources.store import store_rows
 
 
 def work_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
@@ -81,10 +82,23 @@ def scan_synthetic_csv(spark: SparkSession, folder: str, table: str = CLINIC,
 
 
 def conversion_report(spark: SparkSession, folder: str, table: str = CLINIC,
-                      synthetic: str = CLINIC_SYNTHETIC) -> DataFrame:
+                      synthetic: str = CLINIC_SYNTHETIC, out: str | None = None) -> DataFrame:
+    """Per real column how many of the copy's texts convert. The dataset's flag, whether any
+    fails and in which columns, is stored below ``out`` (see :func:`flagged_datasets`)."""
     real = C.read_table(spark, folder, table)
     text = C.read_table(spark, folder, synthetic)
-    return X.conversion_report(text, real.schema)
+    report = materialize(X.conversion_report(text, real.schema))
+    failing = F.sort_array(F.collect_list(F.when(F.col("failed") > 0, F.col("column_name"))))
+    store_rows(report.agg(failing.alias("failed_columns")).select(
+        F.lit(synthetic).alias("dataset_name"), (F.size("failed_columns") > 0).alias("flagged"), "failed_columns"),
+        out or work_dir(spark, "conversion_flags"), by="dataset_name")
+    return report
+
+
+def flagged_datasets(spark: SparkSession, out: str | None = None) -> DataFrame:
+    """(dataset_name, flagged, failed_columns) of every dataset whose conversion was reported."""
+    return spark.read.schema("flagged boolean, failed_columns array<string>, dataset_name string").parquet(
+        out or work_dir(spark, "conversion_flags")).select("dataset_name", "flagged", "failed_columns")
 
 
 def write_synthetic_csv(spark: SparkSession, folder: str, table: str = CLINIC_SYNTHETIC,

@@ -15,3 +15,5 @@ CLINIC_SYNTHETIC = CLINIC + SYNTHETIC_SUFFIX
 LAKE_TABLES = [CLINIC, CLINIC_SYNTHETIC, CALENDAR, CLAIMS, CLAIM_FEED, REGISTRY, REQUESTS]
 # Database the source tables of a folder are attached to (external tables).
 SOURCE_DATABASE = "lake_sources"
+# Database of tables that streams keep up to date.
+CURRENT_DATABASE = "lake_current"

@@ -12,8 +12,8 @@ from twinlake.operators import models as M
 from twinlake.operators.profile import distinct_counts as distinct_counts_of
 from twinlake.plans.datasets import converted_synthetic, synthetic_pairs, work_dir
 from twinlake.plans.lakehouse import CLINIC, REQUESTS
-from twinlake.plans.profiling import PROFILED_TABLES, union_all
-from twinlake.sources.catalog import folder_tables, read_table
+from twinlake.plans.profiling import enabled_tables, union_all
+from twinlake.sources.catalog import read_table
 from twinlake.sources.text import write_lines
 
 SEED = 42
@@ -104,8 +104,7 @@ def regression_metrics(spark: SparkSession, folder: str, table: str = CLINIC) ->
 def route_targets(spark: SparkSession, folder: str, tables=None) -> DataFrame:
     """Each label request resolved against the real tables (names match ignoring case
     and surrounding spaces) with its task, or the first error."""
-    names = set(r["table_name"] for r in folder_tables(spark, folder).collect())
-    real = [t for t in (tables or PROFILED_TABLES) if t in names]
+    real = tables or enabled_tables(spark, folder)
     by_key = {t.strip().lower(): t for t in real}
     requests = read_table(spark, folder, REQUESTS).select(
         "request_id", "dataset_name", "label_column").collect()
