@@ -194,7 +194,7 @@ def fit_dependence(df: DataFrame, cols, by: str | None = None) -> DataFrame:
             .select("row", "stratum", F.inline("values")).where(~_is_bad_number(F.col("x"))))
     scored = (join_on(long, normal_scores(df, cols, by), ["stratum", "column_name", "x"]).groupBy("row", "stratum")
               .agg(*[F.max(F.when(F.col("column_name") == c, F.col("z"))).alias(f"z{i}") for i, c in enumerate(names)]))
-    pairs = pair_correlations(scored, {c: F.col(f"z{i}") for i, c in enumerate(names)}, F.col("stratum"))
+    pairs = pair_correlations(scored, {c: F.col(f"z{i}") for i, c in enumerate(names)}, F.col("stratum"), centred=True)
     return pairs.where(F.col("column_a") != F.col("column_b"))
 
 
