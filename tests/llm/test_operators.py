@@ -160,8 +160,8 @@ def test_host_rules(docs, texts, nothing):
         seen = Counter(tuple(words[j:j + 8]) for j in range(len(words) - 7))
         twice = {k for j in range(len(words) - 7) if seen[tuple(words[j:j + 8])] > 1 for k in range(j, j + 8)}
         r = judged[i]
-        assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (
-            len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(twice))
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(twice))
         assert r.base_failed == (len(words) < 20 or 100 * len(twice) > 30 * len(words))
         assert r.kept == (not r.base_failed and r.host_rate <= host_quality.MAX_HOST_RATE)
     assert not host_quality.judge(nothing).count()
@@ -191,6 +191,11 @@ def test_fingerprints_outlive_edits(docs, texts, nothing):
     assert not imatch.compare_with_edits(nothing).count()
 
 
+def test_an_edited_text_is_nearer_than_the_next_one(spark, sf001):
+    rows = [r for r in imatch.fingerprints_of_documents(spark, sf001).collect() if r.n_chars > 300]
+    assert sum(r.near_edited > r.near_next for r in rows) > 0.9 * len(rows) > 500
+
+
 def test_chunks_have_the_best_path_of_the_whole(docs, texts, nothing):
     path = bpe.vocabulary_path("piece_bpe_32k.model")
     with open(path, "rb") as f:
