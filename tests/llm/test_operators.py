@@ -100,6 +100,30 @@ def test_every_capacity_holds():
         packing.best_fit(np.array([101]), (100, 4, 40000))
 
 
+def test_what_is_left_of_all_capacities_chooses_the_sequence():
+    lengths = np.random.default_rng(1).integers(1, 90, 200)
+    capacity = np.array([100, 6, 8500])
+    found = set()
+    for weights in ((1, 0, 0), (1, 1, 0), (1, 0, 1)):
+        bins = packing.best_fit(lengths, tuple(capacity), weights=weights)
+        rooms = {}
+        for i in np.lexsort((np.arange(200), -lengths)):
+            need = np.array([lengths[i], 1, lengths[i] ** 2])
+            left = {b: float((((room - need) / capacity) ** 2) @ weights) for b, room in rooms.items() if (room >= need).all()}
+            assert left[bins[i]] <= min(left.values()) + 1e-9 if left else bins[i] not in rooms
+            rooms[bins[i]] = rooms.get(bins[i], capacity) - need
+        found.add(tuple(bins.tolist()))
+    assert len(found) == 3
+
+
+def test_packing_does_not_depend_on_the_order_of_rows(docs, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_PIECES", 16)
+    pieces = packing.token_pieces(docs, bpe.vocabulary_path("byte_bpe_50k.json"), capacity=64)
+    one, other = (sorted(map(tuple, packing.pack(p, capacity=64).collect()))
+                  for p in (pieces.coalesce(1).sort("doc_id", "piece"), pieces.repartition(5, "length").sortWithinPartitions("length")))
+    assert one == other
+
+
 def test_repeated_passages(docs, texts, nothing):
     words = {i: WORD.findall(t or "") for i, t in texts.items()}
     for width in (20, 35):

@@ -22,6 +22,7 @@ from twinlake.llm.words import slices
 from twinlake.sources.catalog import read_table
 
 BLOCK_PIECES = 32_768
+WEIGHTS = (1.0, 0.1, 0.1)  # of tokens, pieces and attention cost, each as a share of its capacity
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -58,11 +59,11 @@ def token_pieces(texts: DataFrame, vocabulary: str, capacity: int = 2048, end_id
 
 
 def best_fit(lengths: np.ndarray, capacity: tuple[float, float, float],
-             choose: str = "norm", weights: tuple[float, float, float] = (1.0, 0.0, 0.0)) -> np.ndarray:
+             choose: str = "norm", weights: tuple[float, float, float] = WEIGHTS) -> np.ndarray:
     """The bin of each item. A bin holds at most ``capacity`` = (tokens, items, attention
     cost) in each of the three. Among the bins with room, ``choose`` takes the one with
     the least weighted norm of what is left ("norm") or the greatest weighted dot product
-    of item and room ("dot"), the earliest on ties. An item alone in a bin must fit it."""
+    of item and room ("dot"); on ties always the same one. An item alone in a bin must fit it."""
     lengths = np.asarray(lengths, float)
     need = np.stack([lengths, np.ones(len(lengths)), lengths**2], 1) / np.array(capacity, float)
     if len(need) and need.max() > 1 + 1e-9:
@@ -91,12 +92,15 @@ def best_fit(lengths: np.ndarray, capacity: tuple[float, float, float],
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, max_pieces: int | None = None,
-         max_cost: float | None = None, choose: str = "norm", key: str = "doc_id") -> DataFrame:
+         max_cost: float | None = None, choose: str = "norm", weights: tuple[float, float, float] = WEIGHTS,
+         key: str = "doc_id") -> DataFrame:
     """``pieces`` (of :func:`token_pieces`) with ``sequence_id`` and ``offset``, the place
     in the sequence, gapless from 0.
 
     ``max_pieces`` and ``max_cost`` bound the pieces of a sequence and the sum of their
-    squared lengths; by default only the tokens bind. Repeated rows are packed each.
+    squared lengths; by default only the tokens bind, while what is left of all three
+    chooses the sequence (see :func:`best_fit`). Repeated rows are packed each. Pieces are
+    sorted first, so that a task that runs again packs them the same way.
     """
     limits = (float(capacity), float(max_pieces or capacity), float(max_cost or capacity**2))
 
@@ -107,7 +111,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, max_pieces: int | None = None,
             nonlocal number
             table = table.sort_by([("length", "descending"), (key, "ascending"), ("piece", "ascending")])
             lengths = table.column("length").to_numpy()
-            bins = best_fit(lengths, limits, choose)
+            bins = best_fit(lengths, limits, choose, weights)
             order = np.argsort(bins, kind="stable")
             sorted_lengths = lengths[order]
             before = np.cumsum(sorted_lengths) - sorted_lengths
@@ -131,6 +135,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, max_pieces: int | None = None,
     kind = pieces.schema[key].dataType.simpleString()
     # Without a number, Spark joins small partitions: fewer blocks, fewer part-filled sequences.
     return (pieces.select(key, "piece", "start", "length", "ids_crc32").repartition(key)
+            .sortWithinPartitions(key, "piece", "length", "ids_crc32")
             .mapInArrow(place, f"`{key}` {kind}, {PIECES}, sequence_id long, `offset` long"))
 
 
