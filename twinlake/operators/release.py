@@ -11,19 +11,24 @@ from pyspark.sql import functions as F
 from twinlake.functions.kinds import is_present, kind_of, quoted
 
 
+def with_copies(synthetic: DataFrame, real: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
+    """``synthetic`` and ``is_copy``: whether a row of ``real`` equals it in every column but
+    those of ``ignore`` and those without a scalar type, with NULL equal to NULL and NaN to NaN."""
+    compared = [f.name for f in real.schema.fields if f.name not in ignore and kind_of(f.dataType) is not None]
+    known = real.select(*[quoted(c).alias(f"real_{i}") for i, c in enumerate(compared)]).distinct().withColumn("is_real", F.lit(True))
+    same = reduce(Column.__and__, [quoted(c).eqNullSafe(F.col(f"real_{i}")) for i, c in enumerate(compared)])
+    return synthetic.join(known, same, "left").select(*[quoted(c) for c in synthetic.columns], F.col("is_real").isNotNull().alias("is_copy"))
+
+
 def with_reason(synthetic: DataFrame, real: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """``synthetic`` (converted, with ``invalid_columns``) and ``reason``: why a row must be
     held back, or NULL.
 
     ``not_converted``: some field doesn't have its column's type. ``real_copy``: a real row
-    equals it in every column but those of ``ignore`` and those without a scalar type, with
-    NULL equal to NULL and NaN to NaN.
+    equals it, as :func:`with_copies` compares them.
     """
-    compared = [f.name for f in real.schema.fields if f.name not in ignore and kind_of(f.dataType) is not None]
-    known = real.select(*[quoted(c).alias(f"real_{i}") for i, c in enumerate(compared)]).distinct().withColumn("is_real", F.lit(True))
-    same = reduce(Column.__and__, [quoted(c).eqNullSafe(F.col(f"real_{i}")) for i, c in enumerate(compared)])
-    reason = F.when(F.size("invalid_columns") > 0, "not_converted").when(F.col("is_real"), "real_copy")
-    return synthetic.join(known, same, "left").select(*[quoted(c) for c in synthetic.columns], reason.alias("reason"))
+    reason = F.when(F.size("invalid_columns") > 0, "not_converted").when(F.col("is_copy"), "real_copy")
+    return with_copies(synthetic, real, ignore).withColumn("reason", reason).drop("is_copy")
 
 
 def disclosure_risk(real: DataFrame, synthetic: DataFrame, known: Sequence[str], secret: str, person: str) -> DataFrame:
