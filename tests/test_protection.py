@@ -36,7 +36,7 @@ def test_numbers_are_masked_one_to_one(spark):
     one, again, other = (dict(map(tuple, mask_people(d, s, numbers=("masked",)).collect()))
                          for d, s in ((df, "a"), (df.repartition(5).where("n is null or n >= 0"), "a"), (df, "b")))
     assert one.pop(None) is None and len(set(one.values())) == len(one)
-    assert all(v >= 1 << 62 for n, v in one.items() if 0 <= n < 1 << 62)
+    assert all((v < 0) == (n >= 0) for n, v in one.items())
     assert all(one[n] == v for n, v in again.items() if n is not None)
     assert not any(one[n] == other[n] for n in one)
 

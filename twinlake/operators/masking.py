@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from twinlake.functions.kinds import quoted
 
 TURNS = 8                  # rounds of the Feistel network over numbers
-_HALF = (1 << 31) - 1
+_LEFT, _RIGHT = (1 << 31) - 1, (1 << 32) - 1
 
 
 def keyed_hash(message: Column, secret: str, purpose: str) -> Column:
@@ -28,21 +28,22 @@ def keyed_hash(message: Column, secret: str, purpose: str) -> Column:
 def masked_number(number: Column, secret: str) -> Column:
     """Another bigint for each bigint, one to one.
 
-    The lower 62 bits go through a keyed Feistel network and bit 62 is flipped: numbers from
-    0 to 2^62 - 1 get replacements above these, so none is a number in use.
+    The lower 63 bits go through a keyed Feistel network and the sign is turned: numbers from
+    0 on get negative replacements, so none is a number in use.
     """
     number = number.cast("long")
 
     def turn(halves: Column, at: Column) -> Column:
-        mixed = keyed_hash(F.concat_ws(":", at, halves["right"]), secret, "number")
-        bits = F.conv(F.substring(mixed, 1, 8), 16, 10).cast("long").bitwiseAND(F.lit(_HALF))
-        return F.struct(halves["right"].alias("left"), halves["left"].bitwiseXOR(bits).alias("right"))
+        left, right, even = halves["left"], halves["right"], at % 2 == 0
+        mixed = keyed_hash(F.concat_ws(":", at, F.when(even, right).otherwise(left)), secret, "number")
+        bits = F.conv(F.substring(mixed, 1, 8), 16, 10).cast("long")
+        return F.struct(F.when(even, left.bitwiseXOR(bits.bitwiseAND(F.lit(_LEFT)))).otherwise(left).alias("left"),
+                        F.when(even, right).otherwise(right.bitwiseXOR(bits)).alias("right"))
 
-    halves = F.struct(F.shiftright(number, 31).bitwiseAND(F.lit(_HALF).cast("long")).alias("left"),
-                      number.bitwiseAND(F.lit(_HALF).cast("long")).alias("right"))
+    halves = F.struct(F.shiftright(number, 32).bitwiseAND(F.lit(_LEFT)).alias("left"), number.bitwiseAND(F.lit(_RIGHT)).alias("right"))
     mixed = F.aggregate(F.array(*[F.lit(i) for i in range(TURNS)]), halves, turn)
-    top = number.bitwiseAND(F.lit(-(1 << 62))).bitwiseXOR(F.lit(1 << 62))
-    return top.bitwiseOR(F.shiftleft(mixed["left"], 31)).bitwiseOR(mixed["right"])
+    sign = F.when(number < 0, F.lit(0).cast("long")).otherwise(F.lit(-(1 << 63)))
+    return sign.bitwiseOR(F.shiftleft(mixed["left"], 32)).bitwiseOR(mixed["right"])
 
 
 def masked_name(name: Column, secret: str) -> Column:
