@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from twinlake.operators import identifiers
 from twinlake.operators.identifiers import identifying_sets
 from twinlake.operators.masking import keyed_hash, mask_people
 from twinlake.plans import sharing
@@ -83,6 +84,19 @@ def test_identifying_sets_are_those_of_brute_force(spark, share, monkeypatch):
     assert not identifying_sets(df.limit(0), columns).count()
 
 
+def test_sets_are_counted_where_their_rows_lie(spark, monkeypatch):
+    rows = [(i % 50, i * i % 47, i * 7 % 41, None if i % 3 else i) for i in range(300)]
+    df = spark.createDataFrame(rows, "a long, b long, c long, d long")
+    whole = []
+    monkeypatch.setattr(identifiers, "_count_sets", lambda coded, sets, f=identifiers._count_sets: (whole.extend(s for s in sets if len(s) > 1), f(coded, sets))[1])
+    monkeypatch.setattr(identifiers, "TASK_ROWS", 40)
+    found = {tuple(r) for r in identifying_sets(df, df.columns, min_share=0.3).collect()}
+    assert found and not whole                        # no row is copied for each larger set
+    monkeypatch.setattr(identifiers, "GROUP_ROWS", 8)
+    assert {tuple(r) for r in identifying_sets(df, df.columns, min_share=0.3).collect()} == found
+    assert whole and all(0 not in s for s in whole)   # only sets in which every column has a common value
+
+
 def test_people_who_left_are_erased_everywhere(spark, scratch):
     old, new = dt.date(2024, 1, 1), dt.date(2024, 6, 1)
     text = ", ".join(f"{c.split()[0]} string" for c in PATIENT.split(", "))
