@@ -35,3 +35,13 @@ def test_a_profile_counts_its_table_once(visits):
         assert not any("visits.parquet" in f for f in profile.inputFiles())
         assert {r.column_name: r.distinct_count for r in profile.collect()} == {
             "id": 600, "dose": 7, "cost": 480, "ward": 4, "note": 90, "late": 2, "seen": 2}
+
+
+def test_a_streamed_profile_keeps_counts_but_no_state(spark, scratch, visits):
+    root = f"{scratch}/single_passes/stream"
+    halves = visits.where("id < 250"), visits.where("id >= 250")
+    for half in halves:      # the second run goes on where the first stopped
+        half.write.mode("append").parquet(f"{root}/in")
+        found = profile_stream.run(spark, f"{root}/in", None, visits.schema, "visits", f"{root}/out", f"{root}/checkpoint", files_per_batch=2)
+    assert_match(spark_rows(found), spark_rows(P.profile_table(visits, "visits")), key=["column_name"])
+    assert not os.path.exists(f"{root}/checkpoint/state")

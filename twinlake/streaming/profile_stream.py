@@ -1,11 +1,11 @@
 """A table profile kept current while rows arrive as a stream.
 
-The stream maintains exact value counts per column (missing values included) as
-Structured Streaming state. After every micro-batch the changed counts are written
-into a partition named by the batch id (replaced on a replay) and the profile is
-recomputed from the latest counts with the same code as the batch profile, so the
-final profile equals the batch profile of all rows whatever the batch boundaries and
-restarts.
+Each micro-batch is counted on its own: its exact value counts per column (missing values
+included) are written into a partition named by the batch id. The checkpoint says which
+batch comes next, and a batch that is replayed after a stop replaces its partition, so every
+row counts once. The counts of all batches add up to those of all rows, and the profile is
+computed from them with the same code as the batch profile, whatever the batch boundaries
+and restarts.
 """
 
 from __future__ import annotations
@@ -17,13 +17,11 @@ from twinlake.functions.kinds import profiled_columns
 from twinlake.operators.profile import PROFILE_SCHEMA, profile_from_counts, value_counts
 
 
-def latest_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Current value counts: state counts only grow, so the largest count written for
-    a (column, value) is its current one."""
-    stored = spark.read.parquet(path)
-    return stored.groupBy("column_name", "key").agg(
-        F.min("num").alias("num"), F.min("text").alias("text"), F.min("t").alias("t"),
-        F.min("b").alias("b"), F.max("cnt").alias("cnt"))
+def counts_so_far(spark: SparkSession, path: str) -> DataFrame:
+    """The value counts of all batches added up."""
+    # The text follows from the key; grouping by it as well lets Spark hash instead of sort.
+    return spark.read.parquet(path).groupBy("column_name", "key", "text").agg(
+        F.min("num").alias("num"), F.min("t").alias("t"), F.min("b").alias("b"), F.sum("cnt").alias("cnt"))
 
 
 def run(spark: SparkSession, source: str, glob: str | None, schema, table_name: str,
@@ -35,16 +33,14 @@ def run(spark: SparkSession, source: str, glob: str | None, schema, table_name:
         reader = reader.option("pathGlobFilter", glob)
     rows = reader.parquet(source)
     cols = profiled_columns(rows)
-    counts = value_counts(rows, cols, keep_missing=True)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(f"{out}/counts"))
-        profile = profile_from_counts(latest_counts(spark, f"{out}/counts"), cols, table_name, spark)
+        (value_counts(batch, cols, keep_missing=True).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/batch_counts"))
+        profile = profile_from_counts(counts_so_far(spark, f"{out}/batch_counts"), cols, table_name, spark)
         profile.write.mode("overwrite").parquet(f"{out}/profile/batch_id={batch_id}")
 
-    query = (counts.writeStream.outputMode("update")
+    query = (rows.writeStream
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).foreachBatch(publish).start())
     query.awaitTermination()
