@@ -45,3 +45,20 @@ def test_a_streamed_profile_keeps_counts_but_no_state(spark, scratch, visits):
         found = profile_stream.run(spark, f"{root}/in", None, visits.schema, "visits", f"{root}/out", f"{root}/checkpoint", files_per_batch=2)
     assert_match(spark_rows(found), spark_rows(P.profile_table(visits, "visits")), key=["column_name"])
     assert not os.path.exists(f"{root}/checkpoint/state")
+
+
+def test_two_valued_numbers_are_found_without_counting(spark):
+    rows = spark.createDataFrame(
+        [(1, 1.0, None, 0.0, 5, 1.0, None), (2, float("nan"), 3, -0.0, 5, 2.0, None), (2, 1.0, 3, 1.0, 5, None, None), (1, 1.0, None, 1.0, 5, 2.0, None)],
+        "two int, nan double, nulls int, zeros double, one int, three double, none double")
+    by_rule = {r.column_name for r in S.discrete_columns(rows).collect() if r.discrete}
+    assert {c[0] for c in S.split_kinds(rows)[0]} == by_rule == {"two", "nan", "nulls", "zeros"}
+
+
+def test_scores_are_looked_up_alike_for_few_and_many_values(visits, monkeypatch):
+    cols = [c for c in profiled_columns(visits) if c[0] in ("id", "dose", "cost")]
+    few = spark_rows(S.fit_dependence(visits, cols))
+    monkeypatch.setattr(S, "BROADCAST_CATEGORIES", 100)
+    mixed = S.fit_dependence(visits, cols)
+    assert not any("visits.parquet" in f for f in mixed.inputFiles())
+    assert_match(spark_rows(mixed), few)
