@@ -62,3 +62,11 @@ def test_scores_are_looked_up_alike_for_few_and_many_values(visits, monkeypatch)
     mixed = S.fit_dependence(visits, cols)
     assert not any("visits.parquet" in f for f in mixed.inputFiles())
     assert_match(spark_rows(mixed), few)
+
+
+def test_a_tree_is_fitted_to_rows_that_are_already_joined(visits, monkeypatch):
+    seen = []
+    fit = M.DecisionTreeClassifier.fit
+    monkeypatch.setattr(M.DecisionTreeClassifier, "fit", lambda self, rows: seen.append(plan(rows)) or fit(self, rows))
+    M.fit_tree(visits.withColumnRenamed("ward", "label"), "classification")
+    assert seen and not any("Join" in p for p in seen)
