@@ -70,3 +70,12 @@ def test_a_tree_is_fitted_to_rows_that_are_already_joined(visits, monkeypatch):
     monkeypatch.setattr(M.DecisionTreeClassifier, "fit", lambda self, rows: seen.append(plan(rows)) or fit(self, rows))
     M.fit_tree(visits.withColumnRenamed("ward", "label"), "classification")
     assert seen and not any("Join" in p for p in seen)
+
+
+def test_bounded_distances_are_exact():
+    draw = np.random.default_rng(3)
+    a, b = draw.normal(size=(300, 5)), draw.normal(size=(2000, 5))
+    b[:10] = a[:10]
+    true = np.sqrt(((a[:, None] - b) ** 2).sum(2)).min(1)
+    assert N.nearer_distances(a, b, np.full(300, np.inf)) == pytest.approx(true)
+    assert N.nearer_distances(a, b, np.full(300, 0.5)) == pytest.approx(np.minimum(true, 0.5))
