@@ -72,6 +72,22 @@ def test_a_tree_is_fitted_to_rows_that_are_already_joined(visits, monkeypatch):
     assert seen and not any("Join" in p for p in seen)
 
 
+def test_associations_gather_no_pair_of_columns_in_one_task(visits):
+    found = C.associations(visits)
+    assert "Window" not in plan(found)
+    value = {(r.column_a, r.column_b): r.value for r in found.collect()}
+    assert value["seen", "note"] == pytest.approx(1.0)      # even and odd notes
+    assert value["ward", "seen"] == pytest.approx(0.5) and value["seen", "ward"] == pytest.approx(1.0)
+
+
+def test_copies_are_counted_with_missing_values_equal(spark):
+    kinds = "a double, b string"
+    real = spark.createDataFrame([(1.0, "x"), (1.0, "x"), (None, None), (float("nan"), "y")], kinds)
+    copy = spark.createDataFrame([(1.0, "x"), (None, None), (None, None), (float("nan"), "y"), (2.0, "x")], kinds)
+    assert {r.metric: r.value for r in C.copied_rows(real, copy).collect()} == {
+        "real_rows": 4, "synthetic_rows": 5, "real_duplicates": 1, "synthetic_duplicates": 1, "synthetic_in_real": 4, "real_copied": 3}
+
+
 def test_bounded_distances_are_exact():
     draw = np.random.default_rng(3)
     a, b = draw.normal(size=(300, 5)), draw.normal(size=(2000, 5))
