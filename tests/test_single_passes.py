@@ -13,6 +13,7 @@ from twinlake.operators import models as M
 from twinlake.operators import nearest as N
 from twinlake.operators import profile as P
 from twinlake.operators import synth as S
+from twinlake.plans import modelling
 from twinlake.streaming import profile_stream
 
 
@@ -95,3 +96,18 @@ def test_bounded_distances_are_exact():
     true = np.sqrt(((a[:, None] - b) ** 2).sum(2)).min(1)
     assert N.nearer_distances(a, b, np.full(300, np.inf)) == pytest.approx(true)
     assert N.nearer_distances(a, b, np.full(300, 0.5)) == pytest.approx(np.minimum(true, 0.5))
+
+
+def test_requests_for_the_same_target_share_a_tree(spark, scratch, visits, monkeypatch):
+    folder = f"{scratch}/single_passes/lake"
+    visits.write.parquet(f"{folder}/visits.parquet")
+    visits.select(*[F.col(c).cast("string") for c in visits.columns]).write.parquet(f"{folder}/visits_synth.parquet")
+    spark.createDataFrame([("visits", True)], "dataset_name string, enabled boolean").write.parquet(f"{folder}/dataset_registry.parquet")
+    spark.createDataFrame([(1, "visits", "seen"), (2, "Visits", "SEEN"), (3, "visits", "cost")],
+                          "request_id long, dataset_name string, label_column string").write.parquet(f"{folder}/label_requests.parquet")
+    fitted, fit = [], M.fit_tree
+    monkeypatch.setattr(M, "fit_tree", lambda *a, **k: fitted.append(a[1]) or fit(*a, **k))
+    rows = modelling.evaluate_targets(spark, folder, reports=f"{scratch}/single_passes/reports").collect()
+    assert sorted(fitted) == ["classification", "regression"]
+    of = {i: sorted(str(r[2:]) for r in rows if r.request_id == i) for i in (1, 2, 3)}
+    assert of[1] == of[2] != of[3] and len(of[1]) == 4 + 6
