@@ -78,3 +78,13 @@ def test_nearest_rows_are_those_of_all_pairs(spark, monkeypatch, group):
     exact = np.sqrt(((copy[:, None] - real[None]) ** 2).sum(2)).min(1)
     assert len(found) == len(copy) and np.allclose([found[i] for i in range(len(copy))], exact, rtol=1e-12, atol=0)
     assert sum(d == 0 for d in found.values()) == 40
+
+
+def test_a_point_meets_few_leaves(spark):
+    draw = np.random.default_rng(8)
+    names = [f"z{i}" for i in range(12)]
+    schema = ", ".join(f"{c} double" for c in names)
+    points = spark.createDataFrame(draw.normal(size=(5000, 12)).tolist(), schema)
+    asked = spark.createDataFrame([(i, *r) for i, r in enumerate(draw.normal(size=(100, 12)).tolist())], f"sid long, {schema}")
+    met, _ = nearest.candidate_leaves(points, asked, names)
+    assert met.agg(F.avg(F.size("homes") + F.size("others"))).first()[0] <= 2
