@@ -13,7 +13,7 @@ from twinlake.operators import models as M
 from twinlake.operators import nearest as N
 from twinlake.operators import profile as P
 from twinlake.operators import synth as S
-from twinlake.plans import modelling
+from twinlake.plans import comparison, modelling, reporting
 from twinlake.streaming import profile_stream
 
 
@@ -111,3 +111,17 @@ def test_requests_for_the_same_target_share_a_tree(spark, scratch, visits, monke
     assert sorted(fitted) == ["classification", "regression"]
     of = {i: sorted(str(r[2:]) for r in rows if r.request_id == i) for i in (1, 2, 3)}
     assert of[1] == of[2] != of[3] and len(of[1]) == 4 + 6
+
+
+@pytest.mark.parametrize("job, measures", [(comparison.similarity_report, (comparison, "similarity_rows")),
+                                           (reporting.similarity_job, (reporting, "similarity_with_efficacy"))])
+def test_a_copy_is_converted_once_for_all_measures(spark, scratch, visits, monkeypatch, job, measures):
+    folder = f"{scratch}/single_passes/{job.__name__}"
+    visits.write.parquet(f"{folder}/visits.parquet")
+    visits.select(*[F.col(c).cast("string") for c in visits.columns]).write.parquet(f"{folder}/visits_synth.parquet")
+    spark.createDataFrame([("visits", True)], "dataset_name string, enabled boolean").write.parquet(f"{folder}/dataset_registry.parquet")
+    read = []
+    rows = spark.createDataFrame([("visits", "rows", None, 1.0)], reporting.SIMILARITY_SCHEMA)
+    monkeypatch.setattr(*measures, lambda real, synth, *_: read.extend(synth.inputFiles()) or rows)
+    job(spark, folder, **({"table": "visits"} if job is comparison.similarity_report else {"out": f"{folder}/texts"}))
+    assert read and not any("visits_synth" in f for f in read)
